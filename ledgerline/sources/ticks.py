@@ -76,7 +76,9 @@ def append_ticks(spark: SparkSession, ticks: DataFrame, path: str) -> None:
         touched = new.select("commodity").distinct()
         known = stored.join(touched, "commodity", "left_semi").select("tick_id")
         new = new.join(known, "tick_id", "left_anti")
-    new.write.mode("append").partitionBy("commodity").parquet(path)
+    # Rebalancing lets adaptive execution group small commodities into one task
+    # and split a dominant one over several before the per-commodity write.
+    new.hint("rebalance", "commodity").write.mode("append").partitionBy("commodity").parquet(path)
 
 
 def append_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
