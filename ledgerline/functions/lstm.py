@@ -1,0 +1,216 @@
+"""A stacked LSTM regressor in NumPy, trained and applied inside Spark tasks.
+
+The model is the one the forecasting jobs train per series: ``layers`` LSTM
+layers of ``hidden`` units over a one-value input, dropout between layers and
+on the last step's output, and a linear head.  Parameters are kept in the
+usual layout (per layer: input weights, recurrent weights, input bias,
+recurrent bias; then head weight and bias) and flattened in that order, which
+gives 51,451 values for the default 3 x 50 model.  Training minimises mean
+squared error with Adam over shuffled mini-batches; everything random comes
+from one seeded generator, so the same data and seed give the same weights.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+DTYPE = np.float32
+
+
+@dataclass(frozen=True)
+class LSTMShape:
+    layers: int = 3
+    hidden: int = 50
+    inputs: int = 1
+
+    def param_shapes(self) -> list[tuple[int, ...]]:
+        shapes = []
+        for layer in range(self.layers):
+            fan_in = self.inputs if layer == 0 else self.hidden
+            shapes += [(4 * self.hidden, fan_in), (4 * self.hidden, self.hidden),
+                       (4 * self.hidden,), (4 * self.hidden,)]
+        return shapes + [(1, self.hidden), (1,)]
+
+    def n_weights(self) -> int:
+        return int(sum(np.prod(s) for s in self.param_shapes()))
+
+
+def init_params(shape: LSTMShape, rng: np.random.Generator) -> list[np.ndarray]:
+    """Uniform(-1/sqrt(hidden), 1/sqrt(hidden)) for every parameter."""
+    bound = 1.0 / np.sqrt(shape.hidden)
+    return [rng.uniform(-bound, bound, size=s).astype(DTYPE) for s in shape.param_shapes()]
+
+
+def flatten(params: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([p.ravel() for p in params]).astype(DTYPE)
+
+
+def unflatten(flat, shape: LSTMShape) -> list[np.ndarray]:
+    flat = np.asarray(flat, dtype=DTYPE)
+    out, pos = [], 0
+    for s in shape.param_shapes():
+        size = int(np.prod(s))
+        out.append(flat[pos:pos + size].reshape(s))
+        pos += size
+    if pos != flat.size:
+        raise ValueError(f"expected {pos} weights, got {flat.size}")
+    return out
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+def forward(params, x, shape: LSTMShape, dropout: float = 0.0, rng=None, keep: bool = False):
+    """Predict one value per sequence; ``x`` is (batch, steps).  With ``keep``, also return caches."""
+    H = shape.hidden
+    inp = x[:, :, None].astype(DTYPE)
+    caches = []
+    for layer in range(shape.layers):
+        w_ih, w_hh, b_ih, b_hh = params[4 * layer: 4 * layer + 4]
+        batch, steps, _ = inp.shape
+        proj = inp @ w_ih.T + (b_ih + b_hh)
+        h = np.zeros((batch, H), DTYPE)
+        c = np.zeros((batch, H), DTYPE)
+        hs = np.empty((batch, steps, H), DTYPE)
+        if keep:
+            gates = np.empty((batch, steps, 4 * H), DTYPE)
+            cs = np.empty((batch, steps, H), DTYPE)
+        for t in range(steps):
+            z = proj[:, t] + h @ w_hh.T
+            z[:, :2 * H] = _sigmoid(z[:, :2 * H])
+            z[:, 3 * H:] = _sigmoid(z[:, 3 * H:])
+            z[:, 2 * H:3 * H] = np.tanh(z[:, 2 * H:3 * H])
+            c = z[:, H:2 * H] * c + z[:, :H] * z[:, 2 * H:3 * H]
+            h = z[:, 3 * H:] * np.tanh(c)
+            hs[:, t] = h
+            if keep:
+                gates[:, t] = z
+                cs[:, t] = c
+        out = hs
+        mask = None
+        if dropout > 0 and rng is not None and layer < shape.layers - 1:
+            mask = (rng.random(out.shape) >= dropout).astype(DTYPE) / DTYPE(1 - dropout)
+            out = out * mask
+        if keep:
+            caches.append((inp, hs, gates, cs, mask))
+        inp = out
+    last = inp[:, -1, :]
+    last_mask = None
+    if dropout > 0 and rng is not None:
+        last_mask = (rng.random(last.shape) >= dropout).astype(DTYPE) / DTYPE(1 - dropout)
+        last = last * last_mask
+    w_fc, b_fc = params[-2], params[-1]
+    pred = (last @ w_fc.T)[:, 0] + b_fc[0]
+    if keep:
+        return pred, (caches, last, last_mask)
+    return pred
+
+
+def backward(params, y, pred, cache, shape: LSTMShape) -> list[np.ndarray]:
+    """Gradients of the mean squared error with respect to every parameter."""
+    H = shape.hidden
+    caches, last, last_mask = cache
+    grads = [np.zeros_like(p) for p in params]
+    batch = y.shape[0]
+    dy = (2.0 / batch) * (pred - y).astype(DTYPE)
+    w_fc = params[-2]
+    grads[-2] = (dy[:, None] * last).sum(axis=0, keepdims=True)
+    grads[-1] = np.array([dy.sum()], DTYPE)
+    dlast = dy[:, None] * w_fc
+    if last_mask is not None:
+        dlast = dlast * last_mask
+    inp0, hs0, _, _, _ = caches[-1]
+    dout = np.zeros_like(hs0)
+    dout[:, -1] = dlast
+    for layer in reversed(range(shape.layers)):
+        w_ih, w_hh = params[4 * layer], params[4 * layer + 1]
+        inp, hs, gates, cs, _ = caches[layer]
+        steps = hs.shape[1]
+        dz_all = np.empty_like(gates)
+        dh_next = np.zeros((batch, H), DTYPE)
+        dc_next = np.zeros((batch, H), DTYPE)
+        for t in reversed(range(steps)):
+            z = gates[:, t]
+            i, f, g, o = z[:, :H], z[:, H:2 * H], z[:, 2 * H:3 * H], z[:, 3 * H:]
+            c = cs[:, t]
+            c_prev = cs[:, t - 1] if t > 0 else np.zeros_like(c)
+            tc = np.tanh(c)
+            dh = dout[:, t] + dh_next
+            dc = dc_next + dh * o * (1 - tc * tc)
+            dz = dz_all[:, t]
+            dz[:, :H] = dc * g * i * (1 - i)
+            dz[:, H:2 * H] = dc * c_prev * f * (1 - f)
+            dz[:, 2 * H:3 * H] = dc * i * (1 - g * g)
+            dz[:, 3 * H:] = dh * tc * o * (1 - o)
+            dc_next = dc * f
+            dh_next = dz @ w_hh
+        h_prev = np.concatenate([np.zeros((batch, 1, H), DTYPE), hs[:, :-1]], axis=1)
+        flat_dz = dz_all.reshape(-1, 4 * H)
+        grads[4 * layer + 1] = flat_dz.T @ h_prev.reshape(-1, H)
+        grads[4 * layer] = flat_dz.T @ inp.reshape(-1, inp.shape[2])
+        db = flat_dz.sum(axis=0)
+        grads[4 * layer + 2] = db
+        grads[4 * layer + 3] = db.copy()
+        if layer > 0:
+            dinp = dz_all @ w_ih
+            prev_mask = caches[layer - 1][4]
+            dout = dinp * prev_mask if prev_mask is not None else dinp
+    return grads
+
+
+class Adam:
+    def __init__(self, params, lr=1e-3, beta1=0.9, beta2=0.999, eps=1e-8):
+        self.lr, self.b1, self.b2, self.eps = lr, beta1, beta2, eps
+        self.m = [np.zeros_like(p) for p in params]
+        self.v = [np.zeros_like(p) for p in params]
+        self.t = 0
+
+    def step(self, params, grads):
+        self.t += 1
+        c1 = 1 - self.b1 ** self.t
+        c2 = 1 - self.b2 ** self.t
+        for p, g, m, v in zip(params, grads, self.m, self.v):
+            m *= self.b1
+            m += (1 - self.b1) * g
+            v *= self.b2
+            v += (1 - self.b2) * g * g
+            p -= (self.lr * (m / c1) / (np.sqrt(v / c2) + self.eps)).astype(DTYPE)
+
+
+def train(x: np.ndarray, y: np.ndarray, shape: LSTMShape = LSTMShape(), epochs: int = 50,
+          batch_size: int = 32, lr: float = 1e-3, dropout: float = 0.2, seed: int = 0):
+    """Fit the model to sequences ``x`` (n, steps) and targets ``y`` (n,); returns parameters."""
+    rng = np.random.default_rng(seed)
+    params = init_params(shape, rng)
+    opt = Adam(params, lr)
+    x = x.astype(DTYPE)
+    y = y.astype(DTYPE)
+    n = x.shape[0]
+    for _ in range(epochs):
+        order = rng.permutation(n)
+        for start in range(0, n, batch_size):
+            idx = order[start:start + batch_size]
+            pred, cache = forward(params, x[idx], shape, dropout, rng, keep=True)
+            opt.step(params, backward(params, y[idx], pred, cache, shape))
+    return params
+
+
+def predict(params, x: np.ndarray, shape: LSTMShape = LSTMShape(), batch_size: int = 1024):
+    """Evaluation-mode predictions (no dropout)."""
+    out = [forward(params, x[i:i + batch_size], shape) for i in range(0, x.shape[0], batch_size)]
+    return np.concatenate(out) if out else np.zeros(0, DTYPE)
+
+
+def recursive_forecast(params, window: np.ndarray, steps: int,
+                       shape: LSTMShape = LSTMShape()) -> np.ndarray:
+    """Predict ``steps`` values, feeding each unrounded prediction back as the newest input."""
+    seq = np.asarray(window, dtype=DTYPE).copy()
+    out = np.empty(steps, dtype=np.float64)
+    for k in range(steps):
+        nxt = forward(params, seq[None, :], shape)[0]
+        out[k] = float(nxt)
+        seq = np.concatenate([seq[1:], np.array([nxt], DTYPE)])
+    return out
