@@ -67,14 +67,20 @@ def rejected_ticks(raw: DataFrame) -> DataFrame:
 def append_ticks(spark: SparkSession, ticks: DataFrame, path: str) -> None:
     """Append valid ticks to the tick table, partitioned by commodity.
 
-    Ids already stored are skipped, so re-running a load adds nothing.  Only the
-    partitions of the commodities being loaded are read for that check.
+    Ids already stored are skipped, so re-running a load adds nothing.  A copy
+    of a tick carries the same commodity and timestamp, so only the partitions
+    of the commodities being loaded, and within them only the row groups whose
+    timestamps overlap the load, are read for that check.
     """
     stored = read_if_exists(spark, path, TICKS)
     new = ticks.select(*TICK_COLUMNS)
     if stored is not None:
+        span = new.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+        if span["lo"] is None:
+            return
         touched = new.select("commodity").distinct()
-        known = stored.join(touched, "commodity", "left_semi").select("tick_id")
+        known = (stored.where(F.col("timestamp").between(span["lo"], span["hi"]))
+                 .join(touched, "commodity", "left_semi").select("tick_id"))
         new = new.join(known, "tick_id", "left_anti")
     # Rebalancing lets adaptive execution group small commodities into one task
     # and split a dominant one over several before the per-commodity write.
