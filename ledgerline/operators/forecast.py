@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 
 from ledgerline.functions import lstm
 from ledgerline.operators.features import LOOKBACK, accuracy
+from ledgerline.session import ship_package
 
 TRAINING_RESULT = StructType([
     StructField("commodity", StringType()), StructField("status", StringType()),
@@ -71,6 +72,7 @@ def train_models(split: DataFrame, epochs: int = 50, batch_size: int = 32, lr: f
             row["error"] = f"{type(exc).__name__}: {exc}"
         return pd.DataFrame([row], columns=TRAINING_RESULT.fieldNames())
 
+    ship_package(split.sparkSession)
     return (split.select("commodity", "seq_index", "features", "label", "split")
             .groupBy("commodity").applyInPandas(fit, TRAINING_RESULT))
 
@@ -112,6 +114,7 @@ def model_forecasts(inputs: DataFrame, horizon: int, hidden: int = 50, layers: i
                     out.append((commodity, step, float(value) * span + lo))
             yield pd.DataFrame(out, columns=MODEL_STEPS.fieldNames())
 
+    ship_package(inputs.sparkSession)
     return inputs.select("commodity", "window", "weights", "scaler_min", "scaler_max").mapInPandas(
         run, MODEL_STEPS)
 

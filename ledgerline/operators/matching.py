@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerline.functions import replies as R
 from ledgerline.functions.columns import time_order_key
 from ledgerline.operators.ranking import global_positions
+from ledgerline.session import ship_package
 
 # The evaluation sections a reply is asked for, with their markers, in order.
 SECTIONS = [
@@ -89,6 +90,7 @@ def score_prompts(prompts: DataFrame, scorer: Callable[[str], str],
                     out.append((rid, jid, None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=SCORED.fieldNames())
 
+    ship_package(prompts.sparkSession)
     return prompts.select("resume_file_id", "jd_id", "prompt").mapInPandas(call, SCORED)
 
 

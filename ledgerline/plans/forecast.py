@@ -16,7 +16,7 @@ from ledgerline.operators import features as FE
 from ledgerline.operators import forecast as FC
 from ledgerline.operators.prices import newest_per_commodity
 from ledgerline.schemas import MODELS
-from ledgerline.session import fresh_dir
+from ledgerline.session import fresh_dir, ship_package
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.ticks import valid_ticks
 
@@ -230,6 +230,7 @@ def shared_model_forecast(spark: SparkSession, base_dir: str, weights=None, n_da
                     out.append((commodity, step, round(float(value) * span + lo, 2), "ok"))
             yield pd.DataFrame(out, columns=SHARED_FORECAST.fieldNames())
 
+    ship_package(spark)
     return series.mapInPandas(run, SHARED_FORECAST)
 
 

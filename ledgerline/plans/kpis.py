@@ -50,24 +50,11 @@ def price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kpi_commodities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted distinct commodities with valid ticks, their 1-based position and the total."""
+    from ledgerline.operators.ranking import global_positions
     names = load_valid_ticks(spark, base_dir, ["commodity"]).select("commodity").distinct()
-    # One row per commodity: a global window here ranks a dimension-sized table.
-    ranked = names.select(
-        "commodity",
-        F.row_number().over(_binary_order()).cast("int").alias("position"),
-        F.count(F.lit(1)).over(_whole()).alias("total"),
-    )
-    return ranked
-
-
-def _binary_order():
-    from pyspark.sql import Window
-    return Window.orderBy(F.col("commodity").cast("binary"))
-
-
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
+    ranked = global_positions(names, [F.col("commodity").cast("binary")], "position")
+    total = names.agg(F.count(F.lit(1))).scalar()
+    return ranked.select("commodity", "position", total.alias("total"))
 
 
 def write_kpi_tables(spark: SparkSession, ticks: DataFrame, out_dir: str,
@@ -233,3 +220,84 @@ SELECT commodity, CAST(row_number() OVER (ORDER BY CAST(commodity AS BLOB)) AS I
        count(*) OVER ()
 FROM c
 """
+
+
+def _valid_with_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_valid_ticks(spark, base_dir, ["tick_id", "commodity", "price", "timestamp",
+                                              "received_at"])
+
+
+def default_cutoff(spark: SparkSession, base_dir: str):
+    """Seven days before the latest arrival: the window a late batch is merged from by default."""
+    import datetime as dt
+    latest = read_table(spark, base_dir, "price_ticks").agg(F.max("received_at")).first()[0]
+    return None if latest is None else latest - dt.timedelta(days=7)
+
+
+def merge_daily_kpis(spark: SparkSession, ticks: DataFrame, batch: DataFrame, table_dir: str,
+                     staging_dir: str) -> None:
+    """Merge a batch of valid ticks into the daily KPI table partitioned by date.
+
+    Every (commodity, date) with a tick in the batch is recomputed over all
+    valid ticks of that day (``ticks`` already includes the batch); new days
+    are inserted; partitions (dates) the batch does not touch are not read
+    or rewritten.  Replacing whole days makes a repeated merge a no-op.
+    """
+    from ledgerline.functions.columns import utc_date
+    keys = batch.select("commodity", utc_date("timestamp").alias("date")).distinct()
+    dates = keys.select("date").distinct()
+    day_ticks = (ticks.withColumn("date", utc_date("timestamp"))
+                 .join(keys, ["commodity", "date"], "left_semi").drop("date"))
+    recomputed = K.daily_kpis(day_ticks)
+    stored = spark.read.parquet(table_dir)
+    kept = (stored.join(dates, "date", "left_semi")
+            .join(keys, ["commodity", "date"], "left_anti"))
+    columns = ["commodity", "date", *K.period_columns("daily")]
+    merged = kept.select(*columns).unionByName(recomputed.select(*columns))
+    merged.write.mode("overwrite").parquet(staging_dir)
+    (spark.read.parquet(staging_dir).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_dir))
+
+
+def daily_kpi_upsert(spark: SparkSession, base_dir: str, cutoff=None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Build the daily table from ticks received before ``cutoff``, merge the later ones, return it.
+
+    The returned table equals the daily KPIs over all valid ticks; merging
+    the same late batch again changes nothing.
+    """
+    import uuid
+    out_dir = out_dir or fresh_dir(spark, "daily_upsert")
+    cutoff = cutoff or default_cutoff(spark, base_dir)
+    ticks = _valid_with_arrival(spark, base_dir)
+    table_dir = f"{out_dir}/daily_kpis"
+    early = ticks.where(F.col("received_at") < F.lit(cutoff))
+    (K.daily_kpis(early).write.mode("overwrite").partitionBy("date").parquet(table_dir))
+    batch = ticks.where(F.col("received_at") >= F.lit(cutoff))
+    merge_daily_kpis(spark, ticks, batch, table_dir, f"{out_dir}/_merge-{uuid.uuid4().hex[:8]}")
+    return spark.read.parquet(table_dir).select("commodity", "date", *K.period_columns("daily"))
+
+
+def daily_return_correlation(spark: SparkSession, base_dir: str, min_days: int = 30) -> DataFrame:
+    from ledgerline.operators.risk import return_correlation
+    return return_correlation(K.daily_kpis(load_valid_ticks(spark, base_dir)), min_days)
+
+
+def value_at_risk(spark: SparkSession, base_dir: str, include_portfolio: bool = True) -> DataFrame:
+    from ledgerline.operators.risk import value_at_risk as var
+    return var(K.daily_kpis(load_valid_ticks(spark, base_dir)), include_portfolio)
+
+
+DAILY_RETURN_CORRELATION_SQL = _period_sql("d AS date", "date").replace(
+    "SELECT commodity, date, a, lo, hi, n, sd, hi - lo,", "SELECT commodity, date,").replace(
+    "CASE WHEN f = 0 THEN 0 ELSE (l - f) / f * 100 END\nFROM g",
+    "CASE WHEN f = 0 THEN 0 ELSE (l - f) / f * 100 END AS r\nFROM g")
+DAILY_RETURN_CORRELATION_SQL = f"""
+WITH d AS ({DAILY_RETURN_CORRELATION_SQL}),
+p AS (SELECT a.commodity AS ca, b.commodity AS cb, a.r AS x, b.r AS y
+      FROM d a JOIN d b ON a.date = b.date
+      WHERE CAST(a.commodity AS BLOB) < CAST(b.commodity AS BLOB))
+SELECT ca, cb, count(*),
+       CASE WHEN min(x) = max(x) OR min(y) = max(y) THEN NULL ELSE corr(x, y) END
+FROM p GROUP BY ca, cb HAVING count(*) >= 30
+"""

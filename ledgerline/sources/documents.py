@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerline.functions.columns import strip_ws
+from ledgerline.session import ship_package
 
 EXTRACTED = StructType([
     StructField("file_id", LongType()), StructField("file_name", StringType()),
@@ -75,6 +76,7 @@ def extract_texts(files: DataFrame, pdf_extractor: Callable[[bytes], str] | None
                 out.append((fid, name, ext, text, error))
             yield pd.DataFrame(out, columns=EXTRACTED.fieldNames())
 
+    ship_package(files.sparkSession)
     binary = staged.where(F.col("extension").isin("docx", "pdf")).mapInPandas(convert, EXTRACTED)
     return plain.unionByName(binary)
 

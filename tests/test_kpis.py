@@ -146,3 +146,51 @@ def test_ohlcv_etl_writes_json(spark, sf0001, scratch):
     direct = O.monthly_ohlcv_of(spark, sf0001)
     assert out.count() == direct.count()
     assert out.exceptAll(direct).count() == 0
+
+
+def test_return_correlation_sql(spark, sf001):
+    check_against_sql(P.daily_return_correlation(spark, sf001), sf001,
+                      P.DAILY_RETURN_CORRELATION_SQL, rel=1e-6)
+
+
+def test_correlation_hand_case(spark):
+    from ledgerline.operators.risk import return_correlation
+    daily = spark.createDataFrame(
+        [("A", d, float(d)) for d in range(1, 6)] + [("B", d, float(2 * d)) for d in range(1, 6)]
+        + [("C", d, 0.0) for d in range(1, 6)] + [("D", d, float(-d)) for d in range(1, 4)],
+        "commodity string, date int, daily_return double")
+    rows = {(r.commodity_a, r.commodity_b): (r.days, r.correlation)
+            for r in return_correlation(daily, min_days=3).collect()}
+    assert rows[("A", "B")][0] == 5 and rows[("A", "B")][1] == pytest.approx(1.0)
+    assert rows[("A", "C")] == (5, None)
+    assert rows[("A", "D")][1] == pytest.approx(-1.0)
+    assert ("B", "D") in rows and ("C", "D") in rows and len(rows) == 6
+
+
+def test_upsert_equals_full_daily(spark, sf0001, scratch):
+    import datetime as dt
+    from ledgerline.plans.kpis import merge_daily_kpis, _valid_with_arrival
+    cutoff = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+    merged = P.daily_kpi_upsert(spark, sf0001, cutoff, scratch)
+    full = K.daily_kpis(P.load_valid_ticks(spark, sf0001))
+    assert merged.count() == full.count()
+    from tests.oracle import assert_same_rows
+    assert_same_rows([tuple(r) for r in merged.collect()],
+                     [tuple(r) for r in full.select(*merged.columns).collect()])
+    ticks = _valid_with_arrival(spark, sf0001)
+    batch = ticks.where(F.col("received_at") >= F.lit(cutoff))
+    merge_daily_kpis(spark, ticks, batch, scratch + "/daily_kpis", scratch + "/again")
+    again = spark.read.parquet(scratch + "/daily_kpis").select(*merged.columns)
+    assert_same_rows([tuple(r) for r in again.collect()],
+                     [tuple(r) for r in full.select(*merged.columns).collect()])
+
+
+def test_value_at_risk_hand_case(spark):
+    from ledgerline.operators.risk import value_at_risk
+    daily = spark.createDataFrame([("A", d, float(d - 50)) for d in range(101)],
+                                  "commodity string, date int, daily_return double")
+    rows = {r.name: r for r in value_at_risk(daily).collect()}
+    a = rows["A"]
+    assert a.days == 101 and a.var_95 == pytest.approx(45.0) and a.var_99 == pytest.approx(49.0)
+    assert a.expected_shortfall_95 == pytest.approx(47.5)
+    assert rows["EQUAL_WEIGHT"].var_95 == pytest.approx(45.0)
