@@ -59,43 +59,58 @@ def unflatten(flat, shape: LSTMShape) -> list[np.ndarray]:
     return out
 
 
-def _sigmoid(x):
-    return 1.0 / (1.0 + np.exp(-x))
+def _gate_constants(hidden: int):
+    """Column factors turning one tanh into the four gates (input, forget, cell, output).
+
+    sigmoid(x) = 0.5 + 0.5 * tanh(x / 2): sigmoid columns are pre-scaled by 0.5
+    before the tanh and mapped back with ``scale * t + shift`` afterwards.
+    """
+    scale = np.full(4 * hidden, 0.5, DTYPE)
+    scale[2 * hidden:3 * hidden] = 1.0
+    shift = np.full(4 * hidden, 0.5, DTYPE)
+    shift[2 * hidden:3 * hidden] = 0.0
+    # d gate / d pre-activation = (1 - gate) * (kind + gate): kind 0 for sigmoid, 1 for tanh.
+    kind = np.zeros(4 * hidden, DTYPE)
+    kind[2 * hidden:3 * hidden] = 1.0
+    return scale, shift, kind
 
 
 def forward(params, x, shape: LSTMShape, dropout: float = 0.0, rng=None, keep: bool = False):
     """Predict one value per sequence; ``x`` is (batch, steps).  With ``keep``, also return caches."""
     H = shape.hidden
+    scale, shift, _ = _gate_constants(H)
     inp = x[:, :, None].astype(DTYPE)
     caches = []
     for layer in range(shape.layers):
         w_ih, w_hh, b_ih, b_hh = params[4 * layer: 4 * layer + 4]
         batch, steps, _ = inp.shape
-        proj = inp @ w_ih.T + (b_ih + b_hh)
+        proj = (inp @ w_ih.T + (b_ih + b_hh)) * scale
+        w_hh_t = (w_hh.T * scale).astype(DTYPE)
         h = np.zeros((batch, H), DTYPE)
         c = np.zeros((batch, H), DTYPE)
         hs = np.empty((batch, steps, H), DTYPE)
-        if keep:
-            gates = np.empty((batch, steps, 4 * H), DTYPE)
-            cs = np.empty((batch, steps, H), DTYPE)
+        gates = np.empty((batch, steps, 4 * H), DTYPE)
+        cs = np.empty((batch, steps, H), DTYPE)
+        tcs = np.empty((batch, steps, H), DTYPE)
         for t in range(steps):
-            z = proj[:, t] + h @ w_hh.T
-            z[:, :2 * H] = _sigmoid(z[:, :2 * H])
-            z[:, 3 * H:] = _sigmoid(z[:, 3 * H:])
-            z[:, 2 * H:3 * H] = np.tanh(z[:, 2 * H:3 * H])
-            c = z[:, H:2 * H] * c + z[:, :H] * z[:, 2 * H:3 * H]
-            h = z[:, 3 * H:] * np.tanh(c)
-            hs[:, t] = h
-            if keep:
-                gates[:, t] = z
-                cs[:, t] = c
+            z = proj[:, t] + h @ w_hh_t
+            g = gates[:, t]
+            np.tanh(z, out=g)
+            g *= scale
+            g += shift
+            c = g[:, H:2 * H] * c + g[:, :H] * g[:, 2 * H:3 * H]
+            cs[:, t] = c
+            tc = tcs[:, t]
+            np.tanh(c, out=tc)
+            h = hs[:, t]
+            np.multiply(g[:, 3 * H:], tc, out=h)
         out = hs
         mask = None
         if dropout > 0 and rng is not None and layer < shape.layers - 1:
             mask = (rng.random(out.shape) >= dropout).astype(DTYPE) / DTYPE(1 - dropout)
             out = out * mask
         if keep:
-            caches.append((inp, hs, gates, cs, mask))
+            caches.append((inp, hs, gates, cs, tcs, mask))
         inp = out
     last = inp[:, -1, :]
     last_mask = None
@@ -112,6 +127,7 @@ def forward(params, x, shape: LSTMShape, dropout: float = 0.0, rng=None, keep: b
 def backward(params, y, pred, cache, shape: LSTMShape) -> list[np.ndarray]:
     """Gradients of the mean squared error with respect to every parameter."""
     H = shape.hidden
+    _, _, kind = _gate_constants(H)
     caches, last, last_mask = cache
     grads = [np.zeros_like(p) for p in params]
     batch = y.shape[0]
@@ -122,30 +138,29 @@ def backward(params, y, pred, cache, shape: LSTMShape) -> list[np.ndarray]:
     dlast = dy[:, None] * w_fc
     if last_mask is not None:
         dlast = dlast * last_mask
-    inp0, hs0, _, _, _ = caches[-1]
-    dout = np.zeros_like(hs0)
+    dout = np.zeros_like(caches[-1][1])
     dout[:, -1] = dlast
     for layer in reversed(range(shape.layers)):
         w_ih, w_hh = params[4 * layer], params[4 * layer + 1]
-        inp, hs, gates, cs, _ = caches[layer]
+        inp, hs, gates, cs, tcs, _ = caches[layer]
         steps = hs.shape[1]
+        slope = (1 - gates) * (kind + gates)
+        c_prev = np.concatenate([np.zeros((batch, 1, H), DTYPE), cs[:, :-1]], axis=1)
+        # Per step: what dc multiplies for the input, forget and cell gates.
+        by_dc = np.stack([gates[..., 2 * H:3 * H], c_prev, gates[..., :H]], axis=2)
+        dc_from_h = gates[..., 3 * H:] * (1 - tcs * tcs)
+        forget = gates[..., H:2 * H]
         dz_all = np.empty_like(gates)
         dh_next = np.zeros((batch, H), DTYPE)
         dc_next = np.zeros((batch, H), DTYPE)
         for t in reversed(range(steps)):
-            z = gates[:, t]
-            i, f, g, o = z[:, :H], z[:, H:2 * H], z[:, 2 * H:3 * H], z[:, 3 * H:]
-            c = cs[:, t]
-            c_prev = cs[:, t - 1] if t > 0 else np.zeros_like(c)
-            tc = np.tanh(c)
             dh = dout[:, t] + dh_next
-            dc = dc_next + dh * o * (1 - tc * tc)
+            dc = dc_next + dh * dc_from_h[:, t]
             dz = dz_all[:, t]
-            dz[:, :H] = dc * g * i * (1 - i)
-            dz[:, H:2 * H] = dc * c_prev * f * (1 - f)
-            dz[:, 2 * H:3 * H] = dc * i * (1 - g * g)
-            dz[:, 3 * H:] = dh * tc * o * (1 - o)
-            dc_next = dc * f
+            dz[:, :3 * H] = (dc[:, None, :] * by_dc[:, t]).reshape(batch, 3 * H)
+            np.multiply(dh, tcs[:, t], out=dz[:, 3 * H:])
+            dz *= slope[:, t]
+            dc_next = dc * forget[:, t]
             dh_next = dz @ w_hh
         h_prev = np.concatenate([np.zeros((batch, 1, H), DTYPE), hs[:, :-1]], axis=1)
         flat_dz = dz_all.reshape(-1, 4 * H)
@@ -156,7 +171,7 @@ def backward(params, y, pred, cache, shape: LSTMShape) -> list[np.ndarray]:
         grads[4 * layer + 3] = db.copy()
         if layer > 0:
             dinp = dz_all @ w_ih
-            prev_mask = caches[layer - 1][4]
+            prev_mask = caches[layer - 1][5]
             dout = dinp * prev_mask if prev_mask is not None else dinp
     return grads
 

@@ -72,8 +72,13 @@ def train_models(split: DataFrame, epochs: int = 50, batch_size: int = 32, lr: f
             row["error"] = f"{type(exc).__name__}: {exc}"
         return pd.DataFrame([row], columns=TRAINING_RESULT.fieldNames())
 
-    ship_package(split.sparkSession)
+    spark = split.sparkSession
+    ship_package(spark)
+    # An explicit partition count is never merged by adaptive execution, so
+    # the commodities train in parallel tasks even when their rows are few.
+    tasks = max(32, 4 * spark.sparkContext.defaultParallelism)
     return (split.select("commodity", "seq_index", "features", "label", "split")
+            .repartition(tasks, "commodity")
             .groupBy("commodity").applyInPandas(fit, TRAINING_RESULT))
 
 

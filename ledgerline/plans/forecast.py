@@ -16,8 +16,8 @@ from ledgerline.operators import features as FE
 from ledgerline.operators import forecast as FC
 from ledgerline.operators.prices import newest_per_commodity
 from ledgerline.schemas import MODELS
-from ledgerline.session import fresh_dir, ship_package
-from ledgerline.sources.tables import read_table
+from ledgerline.session import fresh_dir, ship_package, work_root
+from ledgerline.sources.tables import read_if_exists, read_table, table_path
 from ledgerline.sources.ticks import valid_ticks
 
 _TICK_COLUMNS = ["tick_id", "commodity", "price", "timestamp"]
@@ -27,6 +27,9 @@ _TICK_COLUMNS = ["tick_id", "commodity", "price", "timestamp"]
 # of the same run reuse the stored models instead of training again.
 _TRAINED: dict[tuple, str] = {}
 
+_DEFAULTS = {"epochs": 50, "batch_size": 32, "lr": 1e-3, "dropout": 0.2, "hidden": 50,
+             "layers": 3, "seed": 0}
+
 
 def ticks_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_ticks(read_table(spark, base_dir, "price_ticks"), _TICK_COLUMNS)
@@ -111,14 +114,34 @@ def forecast_model_training(spark: SparkSession, base_dir: str, model_dir: str |
         *TRAINING_RUNS.fieldNames())
 
 
+def input_fingerprint(spark: SparkSession, base_dir: str) -> str:
+    """Hash of the tick table's files (path, size, modification time): changes when the data does."""
+    import hashlib
+    files = (spark.read.parquet(table_path(base_dir, "price_ticks"))
+             .select("_metadata.file_path", "_metadata.file_size",
+                     "_metadata.file_modification_time").distinct()
+             .orderBy("file_path").collect())
+    return hashlib.sha256(repr([tuple(f) for f in files]).encode()).hexdigest()[:20]
+
+
 def trained_model_dir(spark: SparkSession, base_dir: str, **settings) -> str:
-    """Folder of models trained on ``base_dir`` with default settings, training them if needed."""
-    key = (base_dir, settings.get("epochs", 50), settings.get("batch_size", 32),
-           settings.get("lr", 1e-3), settings.get("dropout", 0.2), settings.get("hidden", 50),
-           settings.get("layers", 3), settings.get("seed", 0))
-    if key not in _TRAINED:
-        forecast_model_training(spark, base_dir, **settings).collect()
-    return _TRAINED[key]
+    """Folder of models trained on ``base_dir``'s current ticks with these settings.
+
+    Models live under the shared work root in a folder named by the input
+    fingerprint and the settings, so any later job (in this process or
+    another) reuses them; they are trained when the folder has no report yet.
+    """
+    import hashlib
+    chosen = {**_DEFAULTS, **settings}
+    key = (base_dir, *[chosen[k] for k in _DEFAULTS])
+    if key in _TRAINED:
+        return _TRAINED[key]
+    tag = hashlib.sha256(repr(sorted(chosen.items())).encode()).hexdigest()[:12]
+    model_dir = f"{work_root(spark)}/ledgerline/models-{input_fingerprint(spark, base_dir)}-{tag}"
+    if read_if_exists(spark, f"{model_dir}/runs") is None:
+        forecast_model_training(spark, base_dir, model_dir, **chosen).collect()
+    _TRAINED[key] = model_dir
+    return model_dir
 
 
 def read_models(spark: SparkSession, model_dir: str) -> DataFrame:
