@@ -63,21 +63,28 @@ def write_kpi_tables(spark: SparkSession, ticks: DataFrame, out_dir: str,
 
     Previous outputs at the same place are overwritten.  Returns kind -> Parquet path.
     """
-    paths = {}
-    for kind in kinds or K.KPI_KINDS:
+    from concurrent.futures import ThreadPoolExecutor
+
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def write(kind: str) -> str:
         table = K.kpi_table(ticks, kind)
         path = f"{out_dir}/{kind}_kpis"
         # KPI rows per commodity are few (one per period), so clustering by
         # commodity first writes one file per commodity instead of one per task;
         # a fixed partition count keeps those writes spread over many tasks.
-        writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (table.repartition(writers, "commodity").write.mode("overwrite")
          .partitionBy("commodity").parquet(path))
         stored = spark.read.parquet(path)
         (stored.select(*table.columns).write.mode("overwrite").option("header", True)
          .csv(f"{out_dir}/{kind}_kpis_csv"))
-        paths[kind] = path
-    return paths
+        return path
+
+    # The five tables are independent jobs; submitting them together lets the
+    # scheduler overlap them instead of running one table at a time.
+    chosen = list(kinds or K.KPI_KINDS)
+    with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+        return dict(zip(chosen, pool.map(write, chosen)))
 
 
 def read_kpi_table(spark: SparkSession, kpi_dir: str, kind: str) -> DataFrame:
