@@ -104,7 +104,8 @@ def overall_kpis(ticks: DataFrame) -> DataFrame:
     )
 
 
-def tick_changes(ticks: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def tick_changes(ticks: DataFrame, bucket_seconds: int = 3600,
+                 deduplicate: bool = False) -> DataFrame:
     """Each tick with the previous price of its commodity, the change and percent change.
 
     A window over a whole commodity would put that commodity's entire history
@@ -112,9 +113,15 @@ def tick_changes(ticks: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     within (commodity, bucket), and a bucket's first tick takes the last price
     of the commodity's previous non-empty bucket from a small bucket-level
     table, whose size grows with commodities x buckets, not with ticks.
+
+    With ``deduplicate``, ``ticks`` may still hold re-delivered copies.  A copy
+    has the same commodity and bucket, so one shuffle by (commodity, bucket)
+    serves the de-duplication, the window and the bucket table alike.
     """
     bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).cast("long")
     staged = ticks.select("tick_id", "commodity", "timestamp", "price", bucket.alias("_bucket"))
+    if deduplicate:
+        staged = staged.repartition("commodity", "_bucket").distinct()
     in_bucket = Window.partitionBy("commodity", "_bucket").orderBy("timestamp", "tick_id")
     within = staged.withColumn("_prev", F.lag("price").over(in_bucket))
     bucket_last = (staged.groupBy("commodity", "_bucket")

@@ -9,7 +9,7 @@ from ledgerline.functions.columns import norm_code
 from ledgerline.operators import kpis as K
 from ledgerline.session import fresh_dir
 from ledgerline.sources.tables import read_table
-from ledgerline.sources.ticks import valid_ticks
+from ledgerline.sources.ticks import normalize_tick_columns, valid_ticks
 
 _KPI_TICK_COLUMNS = ["tick_id", "commodity", "price", "timestamp"]
 
@@ -36,12 +36,19 @@ def monthly_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.monthly_kpis(load_valid_ticks(spark, base_dir))
 
 
+def passing_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised ticks that pass validation, re-delivered copies still included."""
+    ticks = normalize_tick_columns(read_table(spark, base_dir, "price_ticks"))
+    return ticks.where((F.col("commodity") != "") & F.col("price").isNotNull()
+                       & F.col("timestamp").isNotNull())
+
+
 def momentum_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.momentum_kpis(K.tick_changes(load_valid_ticks(spark, base_dir)))
+    return K.momentum_kpis(K.tick_changes(passing_ticks(spark, base_dir), deduplicate=True))
 
 
 def tick_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.tick_changes(load_valid_ticks(spark, base_dir))
+    return K.tick_changes(passing_ticks(spark, base_dir), deduplicate=True)
 
 
 def price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
