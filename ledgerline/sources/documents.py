@@ -89,3 +89,14 @@ def job_descriptions(postings: DataFrame) -> DataFrame:
     keep = (((F.col("mode") == "paste") & pasted.isNotNull() & (pasted != ""))
             | ((F.col("mode") == "url") & (F.col("http_status") == 200)))
     return postings.where(keep).select("jd_id", "title", "mode", text.alias("jd_text"))
+
+
+def read_text_documents(spark, path: str) -> DataFrame:
+    """One row per UTF-8 text file under ``path`` (a folder or glob): (name, text).
+
+    Each file is read whole and byte for byte (the text reader would drop a
+    final line break); ``name`` is the file name without its folder.
+    """
+    df = spark.read.format("binaryFile").load(path)
+    return df.select(F.col("_metadata.file_name").alias("name"),
+                     F.col("content").cast("string").alias("text"))

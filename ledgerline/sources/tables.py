@@ -27,3 +27,22 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return df
     except AnalysisException:
         return None
+
+
+def read_ticks(spark: SparkSession, path: str, fmt: str = "parquet",
+               options: dict | None = None) -> DataFrame:
+    """Raw ticks from Parquet, CSV (with header) or JSON lines, always with the tick schema.
+
+    For ``fmt="jdbc"`` pass the connection in ``options`` (url, dbtable, driver
+    and credentials); the driver jar must be on the cluster's classpath.
+    """
+    from ledgerline.schemas import PRICE_TICKS
+    opts = dict(options or {})
+    if fmt == "jdbc":
+        df = spark.read.format("jdbc").options(**opts).load()
+        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in PRICE_TICKS.fields])
+    if fmt == "csv":
+        opts.setdefault("header", "true")
+    if fmt not in ("parquet", "csv", "json"):
+        raise ValueError(f"unsupported tick format {fmt!r}")
+    return spark.read.schema(PRICE_TICKS).options(**opts).format(fmt).load(path)

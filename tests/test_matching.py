@@ -191,3 +191,17 @@ def test_job_description_rules(spark):
     ], JOB_POSTINGS)
     rows = {r.jd_id: r.jd_text for r in D.job_descriptions(posts).collect()}
     assert rows == {1: "text", 3: "<p>x</p>"}
+
+
+def test_read_text_documents(spark, scratch):
+    import os
+    from ledgerline.sources.documents import read_text_documents
+    folder = os.path.join(scratch, "jds")
+    os.makedirs(folder)
+    # Job descriptions below are made up for the test.
+    texts = {"analyst.txt": "Data analyst\n\nSQL, Python\n", "intern.txt": "Intern — ML\r\n"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    got = {r.name: r.text for r in read_text_documents(spark, folder).collect()}
+    assert got == texts

@@ -124,3 +124,17 @@ def test_board_rows(spark):
     rows = PR.price_board(inst, ticks).collect()
     assert [(r.name, r.price_text, r.source, r.time_text) for r in rows] == [
         ("GOLD", "$1,234.50", "API", "2024-01-15 10:30")]
+
+
+def test_read_ticks_formats(spark, sf0001, scratch):
+    from ledgerline.sources.tables import read_table, read_ticks
+    raw = read_table(spark, sf0001, "price_ticks")
+    raw.write.option("header", True).csv(scratch + "/csv")
+    raw.write.json(scratch + "/json")
+    for fmt, path in [("csv", scratch + "/csv"), ("json", scratch + "/json"),
+                      ("parquet", f"{sf0001}/price_ticks.parquet")]:
+        back = read_ticks(spark, path, fmt)
+        assert back.schema == raw.schema
+        assert back.count() == raw.count()
+    with pytest.raises(ValueError):
+        read_ticks(spark, scratch, "xml")
