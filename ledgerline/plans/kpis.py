@@ -9,7 +9,8 @@ from ledgerline.functions.columns import norm_code
 from ledgerline.operators import kpis as K
 from ledgerline.session import fresh_dir
 from ledgerline.sources.tables import read_table
-from ledgerline.sources.ticks import normalize_tick_columns, valid_ticks
+from ledgerline.sources.ticks import passing_ticks as passing
+from ledgerline.sources.ticks import valid_ticks
 
 _KPI_TICK_COLUMNS = ["tick_id", "commodity", "price", "timestamp"]
 
@@ -38,9 +39,7 @@ def monthly_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def passing_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalised ticks that pass validation, re-delivered copies still included."""
-    ticks = normalize_tick_columns(read_table(spark, base_dir, "price_ticks"))
-    return ticks.where((F.col("commodity") != "") & F.col("price").isNotNull()
-                       & F.col("timestamp").isNotNull())
+    return passing(read_table(spark, base_dir, "price_ticks"))
 
 
 def momentum_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -257,10 +256,19 @@ def merge_daily_kpis(spark: SparkSession, ticks: DataFrame, batch: DataFrame, ta
     are inserted; partitions (dates) the batch does not touch are not read
     or rewritten.  Replacing whole days makes a repeated merge a no-op.
     """
+    import datetime as dt
+
     from ledgerline.functions.columns import utc_date
     keys = batch.select("commodity", utc_date("timestamp").alias("date")).distinct()
     dates = keys.select("date").distinct()
-    day_ticks = (ticks.withColumn("date", utc_date("timestamp"))
+    span = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    if span["lo"] is None:
+        return
+    # Only ticks of the affected days are needed: a timestamp range the scan can prune by.
+    lo = dt.datetime.combine(span["lo"], dt.time(), dt.timezone.utc)
+    hi = dt.datetime.combine(span["hi"] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    in_range = ticks.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
+    day_ticks = (in_range.withColumn("date", utc_date("timestamp"))
                  .join(keys, ["commodity", "date"], "left_semi").drop("date"))
     recomputed = K.daily_kpis(day_ticks)
     stored = spark.read.parquet(table_dir)

@@ -14,7 +14,8 @@ from ledgerline.session import fresh_dir
 from ledgerline.sources.logs import append_new_rows
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.ticks import (
-    TICK_COLUMNS, append_rejects, append_ticks, read_tick_table, rejected_ticks, valid_ticks,
+    TICK_COLUMNS, append_rejects, append_ticks, passing_ticks, read_tick_table, rejected_ticks,
+    valid_ticks,
 )
 
 EXPORT_COLUMNS = ["tick_id", "commodity", "price", "timestamp", "source"]
@@ -53,8 +54,13 @@ def late_tick_report(spark: SparkSession, base_dir: str, lateness_seconds: int =
     return PR.late_ticks(ticks, lateness_seconds)
 
 
+def passing_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid ticks with re-delivered copies kept: enough for latest-value results."""
+    return passing_ticks(read_table(spark, base_dir, "price_ticks"))
+
+
 def latest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PR.latest_prices(ticks_of(spark, base_dir))
+    return PR.latest_prices(passing_of(spark, base_dir))
 
 
 def price_history(spark: SparkSession, base_dir: str, n: int = 100,
@@ -68,7 +74,7 @@ def recent_price_stats(spark: SparkSession, base_dir: str, days: int = 7,
 
 
 def price_board(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PR.price_board(read_table(spark, base_dir, "instruments"), ticks_of(spark, base_dir))
+    return PR.price_board(read_table(spark, base_dir, "instruments"), passing_of(spark, base_dir))
 
 
 def log_prices(spark: SparkSession, base_dir: str, as_of: AsOf = None,
@@ -79,7 +85,7 @@ def log_prices(spark: SparkSession, base_dir: str, as_of: AsOf = None,
     """
     log_dir = log_dir or fresh_dir(spark, "price_log")
     when = _as_of(spark, base_dir, as_of)
-    ticks = ticks_of(spark, base_dir, ["commodity", "price", "timestamp"])
+    ticks = passing_of(spark, base_dir)
     latest = latest_ticks(ticks.where(F.col("timestamp") <= when))
     rows = latest.select("commodity", "price", when.alias("logged_at"))
     append_new_rows(spark, rows, log_dir, ["commodity", "logged_at"])

@@ -42,6 +42,17 @@ def normalize_tick_columns(raw: DataFrame) -> DataFrame:
     )
 
 
+def passing_ticks(raw: DataFrame) -> DataFrame:
+    """Normalised ticks that pass validation, re-delivered copies still included.
+
+    Enough for results a copy cannot change (latest or extreme values), and
+    cheaper: no de-duplicating shuffle.
+    """
+    return (normalize_tick_columns(raw)
+            .where((F.col("commodity") != "") & F.col("price").isNotNull()
+                   & F.col("timestamp").isNotNull()))
+
+
 def valid_ticks(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per valid ``tick_id``, normalised.
 
@@ -49,9 +60,7 @@ def valid_ticks(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     callers that need only a few columns move only those.
     """
     cols = columns or TICK_COLUMNS
-    ticks = (normalize_tick_columns(raw)
-             .where((F.col("commodity") != "") & F.col("price").isNotNull()
-                    & F.col("timestamp").isNotNull()))
+    ticks = passing_ticks(raw)
     if "tick_id" not in cols:
         cols = ["tick_id", *cols]
     return ticks.select(*cols).distinct()
