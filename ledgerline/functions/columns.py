@@ -74,3 +74,24 @@ def plain_amount(c: str | Column) -> Column:
 def round_cents(c: str | Column) -> Column:
     """Round to 2 decimals, halves away from zero."""
     return F.round(col(c), 2)
+
+
+# An ISO date with an optional time and offset, e.g. 2024-01-15T10:30:00+05:30.
+_ISO_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
+             r"(Z|[+-][0-9]{2}:?[0-9]{2})?$")
+
+
+def iso_minute_text(c: str | Column) -> Column:
+    """ISO timestamp text as ``YYYY-MM-DD HH:MM`` in its written wall time; other text unchanged.
+
+    The offset is ignored rather than applied, so the digits shown are the ones
+    written.  A bare date shows 00:00.  Text that is not an ISO date, or names
+    an impossible one, is returned as it is.
+    """
+    text = col(c)
+    day = F.substring(text, 1, 10)
+    clock = F.when(F.length(text) >= 16, F.substring(text, 12, 5)).otherwise(F.lit("00:00"))
+    wall = F.concat(day, F.lit(" "), clock)
+    parsed = F.try_to_timestamp(wall, F.lit("yyyy-MM-dd HH:mm"))
+    ok = text.rlike(_ISO_TEXT) & parsed.isNotNull()
+    return F.when(ok, wall).otherwise(text)

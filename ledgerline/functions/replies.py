@@ -55,16 +55,31 @@ def resume_score(text: Column) -> Column:
     return score(text, RESUME_SCORE)
 
 
-def summary(text: Column) -> Column:
-    return section(text, SUMMARY, "")
+# Strict parsing: a section ends only at the next known heading, which may be
+# bold-wrapped or indented, so bold headings and capitalised lines parse.
+HEADINGS = "🎯🎓📝✅🚨🛠🏅📋📊🧠✨📢💡🔎"
 
 
-def strengths(text: Column) -> Column:
-    return section(text, STRENGTHS, "")
+def _strict(heading: str) -> str:
+    return (r"(?sdU)" + heading + r"[^\n]*?\**\s*:?\**[ \t]*(.+?)"
+            r"(?=\n[ \t]*\**[ \t]*[" + HEADINGS + r"]|$)")
 
 
-def weaknesses(text: Column) -> Column:
-    return section(text, WEAKNESSES, "")
+STRICT_SUMMARY = _strict("📝 3-line Summary")
+STRICT_STRENGTHS = _strict("✅ Strengths")
+STRICT_WEAKNESSES = _strict("🚨 (?:Weaknesses|Gaps)")
+
+
+def summary(text: Column, strict: bool = False) -> Column:
+    return section(text, STRICT_SUMMARY if strict else SUMMARY, "")
+
+
+def strengths(text: Column, strict: bool = False) -> Column:
+    return section(text, STRICT_STRENGTHS if strict else STRENGTHS, "")
+
+
+def weaknesses(text: Column, strict: bool = False) -> Column:
+    return section(text, STRICT_WEAKNESSES if strict else WEAKNESSES, "")
 
 
 def verdict(text: Column) -> Column:

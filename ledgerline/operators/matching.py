@@ -120,17 +120,34 @@ def parsed_scores(replies: DataFrame) -> DataFrame:
                           R.resume_score(text).alias("resume_score"))
 
 
-def parsed_sections(replies: DataFrame) -> DataFrame:
+def parsed_sections(replies: DataFrame, strict: bool = False) -> DataFrame:
+    """Summary, strengths, weaknesses and verdict of each reply.
+
+    The default rules end a section at a line starting with a capital or a
+    marker emoji, so a bold summary heading yields '**'.  ``strict`` ends
+    sections only at the next known heading (bold or not) and also reads
+    'Gaps' as weaknesses.
+    """
     text = F.col("raw_output")
-    return replies.select("reply_id", R.summary(text).alias("summary"),
-                          R.strengths(text).alias("strengths"),
-                          R.weaknesses(text).alias("weaknesses"), R.verdict(text).alias("verdict"))
+    return replies.select("reply_id", R.summary(text, strict).alias("summary"),
+                          R.strengths(text, strict).alias("strengths"),
+                          R.weaknesses(text, strict).alias("weaknesses"),
+                          R.verdict(text).alias("verdict"))
 
 
 def category_scores(replies: DataFrame) -> DataFrame:
     return replies.select("reply_id", R.category_scores(F.col("raw_output")).alias("scores"))
 
 
+def pivot_category_scores(scores: DataFrame, categories: list[str]) -> DataFrame:
+    """One column per named category (NULL where a reply has no such line).
+
+    The categories are passed in, so the pivot needs no pass over the data
+    to find them and the output schema is fixed.
+    """
+    return scores.select("reply_id", *[F.col("scores")[c].alias(c) for c in categories])
+
+
 def match_results(chosen: DataFrame, files: DataFrame, postings: DataFrame) -> DataFrame:
     """Parsed results of chosen replies, named by file and posting (pairs missing either are dropped)."""
     text = F.col("raw_output")

@@ -79,6 +79,14 @@ def write_results(spark: SparkSession, results: DataFrame, out_dir: str) -> Data
     return spark.read.schema(MATCH_RESULTS).json(out_dir)
 
 
+def read_results(spark: SparkSession, path: str, json_array: bool = False) -> DataFrame:
+    """Read stored match results: JSON lines, or one JSON array per file with ``json_array``."""
+    reader = spark.read.schema(MATCH_RESULTS)
+    if json_array:
+        reader = reader.option("multiLine", True)
+    return reader.json(path)
+
+
 def match_results_from_replies(spark: SparkSession, base_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Latest successful reply per (resume, job) pair, parsed and named, saved as JSON and read back."""

@@ -128,3 +128,13 @@ def test_train_store_and_forecast(spark, sf0001, scratch):
     fallback = FC.dated(FC.carried_forward(last.withColumnRenamed("p", "last_price"), 2),
                         F.lit(dt.date(2025, 1, 6)), "fallback").collect()
     assert {r.date for r in fallback} == {dt.date(2025, 1, 7), dt.date(2025, 1, 8)}
+
+
+def test_scaling_inverts(spark, sf0001):
+    scaled = P.scaled_training_rows(spark, sf0001)
+    back = scaled.select("price", FE.inverse_scale(F.col("scaled"), F.col("price_min"),
+                                                   F.col("price_max")).alias("back"))
+    worst = back.select(F.max(F.abs(F.col("price") - F.col("back")))).first()[0]
+    assert worst < 1e-6
+    bounds = scaled.agg(F.min("scaled"), F.max("scaled")).first()
+    assert bounds[0] >= 0.0 and bounds[1] <= 1.0

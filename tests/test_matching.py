@@ -205,3 +205,37 @@ def test_read_text_documents(spark, scratch):
             f.write(text)
     got = {r.name: r.text for r in read_text_documents(spark, folder).collect()}
     assert got == texts
+
+
+def test_strict_sections(spark):
+    # Reply below is made up for the test.
+    text = ("**🎯 Match Score: 70**\n\n**📝 3-line Summary**\nStrong analyst.\nKnows SQL.\n\n"
+            "**✅ Strengths**\n- SQL\n\n**🚨 Gaps**\n- Spark\n\n**📢 Final Verdict:** Interview")
+    df = reply_frame(spark, [text])
+    loose = M.parsed_sections(df).first()
+    strict = M.parsed_sections(df, strict=True).first()
+    assert loose.summary == "**"
+    assert strict.summary == "Strong analyst.\nKnows SQL."
+    assert strict.strengths == "- SQL" and strict.weaknesses == "- Spark"
+    assert strict.verdict == loose.verdict == "** Interview"
+
+
+def test_pivot_scores(spark):
+    df = reply_frame(spark, ["| Python | 6 |\n| SQL | 8 |", "no table"])
+    wide = {r.reply_id: (r.Python, r.SQL, r.Go) for r in
+            M.pivot_category_scores(M.category_scores(df), ["Python", "SQL", "Go"]).collect()}
+    assert wide == {0: (6.0, 8.0, None), 1: (None, None, None)}
+
+
+def test_results_as_json_array(spark, scratch):
+    import json
+    import os
+    os.makedirs(scratch + "/arr")
+    # Result rows below are made up for the test.
+    rows = [{"resume_file_id": 1, "jd_id": 2, "resume": "a ➝ b", "job_description": "x",
+             "match_score": 70, "resume_score": 8, "summary": "s\nt", "strengths": "",
+             "weaknesses": None, "verdict": "Hire 🎯", "raw_output": "r"}]
+    with open(scratch + "/arr/results.json", "w", encoding="utf-8") as f:
+        json.dump(rows, f, ensure_ascii=False)
+    back = P.read_results(spark, scratch + "/arr", json_array=True).collect()
+    assert [r.asDict() for r in back] == rows

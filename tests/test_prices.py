@@ -138,3 +138,13 @@ def test_read_ticks_formats(spark, sf0001, scratch):
         assert back.count() == raw.count()
     with pytest.raises(ValueError):
         read_ticks(spark, scratch, "xml")
+
+
+def test_iso_minute_text(spark):
+    from ledgerline.functions.columns import iso_minute_text
+    cases = ["2024-01-15T10:30:00+05:30", "junk", "2024", "2024-02-30T10:00", "2024-01-15",
+             "2024-01-15 23:59:59.123Z"]
+    df = spark.createDataFrame([(c,) for c in cases], "t string")
+    got = [r[0] for r in df.select(iso_minute_text("t")).collect()]
+    assert got == ["2024-01-15 10:30", "junk", "2024", "2024-02-30T10:00", "2024-01-15 00:00",
+                   "2024-01-15 23:59"]
