@@ -194,3 +194,31 @@ def test_value_at_risk_hand_case(spark):
     assert a.days == 101 and a.var_95 == pytest.approx(45.0) and a.var_99 == pytest.approx(49.0)
     assert a.expected_shortfall_95 == pytest.approx(47.5)
     assert rows["EQUAL_WEIGHT"].var_95 == pytest.approx(45.0)
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86400])
+def test_bucketed_changes_equal_plain_window(spark, bucket_seconds):
+    import random
+
+    from pyspark.sql import Window
+    rng = random.Random(bucket_seconds)
+    rows = []
+    for i in range(400):
+        minute = rng.randrange(0, 3 * 24 * 60, 7)  # coarse minutes: many tied timestamps
+        stamp = f"2024-03-0{1 + minute // 1440} {minute % 1440 // 60:02d}:{minute % 60:02d}"
+        rows.append((i, rng.choice(["GOLD", "oil", " Gas"]), float(rng.randrange(0, 5)), stamp, None))
+    rows += rows[:25]  # re-delivered copies
+    raw = raw_ticks(spark, rows)
+    ticks = valid_ticks(raw)
+    got = K.tick_changes(ticks, bucket_seconds).select("tick_id", "prev_price", "change",
+                                                       "change_pct")
+    w = Window.partitionBy("commodity").orderBy("timestamp", "tick_id")
+    prev = F.lag("price").over(w)
+    plain = ticks.select("tick_id", prev.alias("prev_price"), (F.col("price") - prev).alias("change"),
+                         F.when(prev == 0, 0.0).otherwise((F.col("price") - prev) / prev * 100)
+                         .alias("change_pct"))
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+    from ledgerline.sources.ticks import passing_ticks
+    deduped = K.tick_changes(passing_ticks(raw), bucket_seconds, deduplicate=True).select(
+        *got.columns)
+    assert deduped.exceptAll(plain).count() == 0 and deduped.count() == plain.count()
