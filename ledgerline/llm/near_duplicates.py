@@ -103,7 +103,7 @@ def _links(percent: int):
     """Links among the texts of one group, as edges that keep what they connect."""
 
     def link(table: pa.Table) -> pa.Table:
-        keys = table["set_key"].to_pylist()
+        keys = table["key"].to_numpy()
         sizes = table["n_shingles"].to_numpy()
         lists = table["shared"].combine_chunks()
         own = np.repeat(np.arange(len(keys)), np.diff(lists.offsets.to_numpy()))
@@ -120,8 +120,7 @@ def _links(percent: int):
         linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
         least = least_linked(linked)
         tied = np.flatnonzero(least != np.arange(len(keys)))
-        return pa.table([pa.array([keys[i] for i in tied], pa.binary()),
-                         pa.array([keys[least[i]] for i in tied], pa.binary())], ["src", "dst"])
+        return pa.table([keys[tied], keys[least[tied]]], ["src", "dst"])
 
     return link
 
@@ -144,25 +143,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ship_package(docs.sparkSession)
     sets = staged(_shingle_sets(docs, words, percent), "shingle-sets")
     texts = staged(sets.where("set_key is not null").select("set_key", "n_shingles", "shared")
-                   .dropDuplicates(["set_key"]), "distinct-sets")
+                   .dropDuplicates(["set_key"]).withColumn("key", F.monotonically_increasing_id()), "distinct-sets")
     # Of linked texts' n shingles at most n - ceil(percent of n) are unshared, so one of the first
     # n - ceil(...) + 1 in the global order is shared; those of a single document come first.
     allowed = F.expr(f"n_shingles - ceil(n_shingles * {percent} / 100) + 1 - (n_shingles - size(shared))")
-    rare = texts.select("set_key", F.explode(F.slice("shared", 1, allowed.cast("int"))).alias("shingle"))
-    first = rare.groupBy("shingle").agg(F.min("set_key").alias("dst"), F.count("*").alias("n")).where("n > 1")
-    groups = connected_components(rare.join(first, "shingle").select(F.col("set_key").alias("src"), "dst"))
-    groups = groups.toDF("set_key", "group")
+    rare = texts.select("key", F.explode(F.slice("shared", 1, allowed.cast("int"))).alias("shingle"))
+    first = rare.groupBy("shingle").agg(F.min("key").alias("dst"), F.count("*").alias("n")).where("n > 1")
+    groups = connected_components(rare.join(first, "shingle").select(F.col("key").alias("src"), "dst"))
+    groups = groups.toDF("key", "group")
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     compared = (
-        texts.join(groups, "set_key").join(blocks, "group")
-        .withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
+        texts.join(groups, "key").join(blocks, "group")
+        .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-        .select("group", "low", "high", "set_key", "n_shingles", "shared")
-        .groupBy("group", "low", "high").applyInArrow(_links(percent), "src binary, dst binary"))
-    linked = connected_components(compared).toDF("set_key", "root")
-    keyed = (sets.select("doc_id", "n_shingles", "set_key").join(linked, "set_key", "left")
-             .withColumn("root", F.coalesce("root", "set_key")))
-    roots = keyed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return keyed.join(roots, "root", "left").select(
+        .select("group", "low", "high", "key", "n_shingles", "shared")
+        .groupBy("group", "low", "high").applyInArrow(_links(percent), "src long, dst long"))
+    linked = connected_components(compared).toDF("key", "root")
+    roots = texts.select("set_key", "key").join(linked, "key", "left").select("set_key", F.coalesce("root", "key").alias("root"))
+    keyed = sets.select("doc_id", "n_shingles", "set_key").join(roots, "set_key", "left")
+    smallest = keyed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
+    return keyed.join(smallest, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))

@@ -23,7 +23,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest vertex reachable from each vertex that has an edge.
 
-    Takes ``(src, dst)`` of any orderable type, in either direction, repeated
+    Takes ``(src, dst)``, best as longs, in either direction, repeated
     or looped; returns ``(vertex, component)``.  Each pass links every
     neighbour of a vertex to the smallest of them, first the larger
     neighbours, then the smaller ones, until only stars around the smallest
@@ -32,14 +32,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = staged(edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
                    .where("high != low").distinct(), "links")
-    before = None
-    while (now := links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()) != before:
-        before = now
+    # Stars: nothing lies below a lower end, and every upper end has one link.
+    while (links.join(links.select(F.col("low").alias("high")), "high", "left_semi").limit(1).count()
+           or links.groupBy("high").count().where("count > 1").limit(1).count()):
         near = links.select(F.col("high").alias("vertex"), F.col("low").alias("peer")).union(
             links.select("low", "high"))
         least = near.groupBy("vertex").agg(F.least("vertex", F.min("peer")).alias("least"))
         upper = (near.where("peer > vertex").join(least, "vertex")
-                 .select(F.col("peer").alias("high"), F.col("least").alias("low")).distinct())
+                 .select(F.col("peer").alias("high"), F.col("least").alias("low")))
         least = upper.groupBy("high").agg(F.min("low").alias("least"))
         lower = upper.join(least, "high")
         links = staged(lower.select("high", "least").union(lower.where("low != least").select("low", "least"))
