@@ -30,9 +30,10 @@ WEAKNESSES = _section("🚨 Weaknesses", SECTION_STOPS.replace("🚨", ""))
 VERDICT = r"(?sdU)📢 (?:Final )?Verdict\s*:?(.+)"
 
 # A markdown table line '| name | value |' whose value is a signed decimal number.
-SCORE_LINE = (r"(?md)^[ \t]*\|[^|\n]*\|[ \t]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-              r"[ \t]*\|[ \t\r]*$")
-SCORE_CELLS = r"^[ \t]*\|([^|\n]*)\|[ \t]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))[ \t]*\|"
+# White space is any but a line feed.
+SCORE_LINE = (r"(?mdU)^[\s&&[^\n]]*\|[^|\n]*\|[\s&&[^\n]]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+              r"[\s&&[^\n]]*\|[\s&&[^\n]]*$")
+SCORE_CELLS = r"(?U)^\s*\|([^|\n]*)\|\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*\|"
 
 
 def score(text: Column, pattern: str) -> Column:

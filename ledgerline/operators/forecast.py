@@ -1,137 +1,72 @@
-"""Per-commodity model training and price forecasting.
-
-Training runs one Python task per eligible commodity (``applyInPandas`` grouped
-by commodity); each group holds at most the newest 4,800 ticks' sequences, so
-the work per task is bounded and the job scales with the number of series.
-Forecasting joins each commodity's last 60 prices to its stored model (one
-row per commodity) and runs the recursion in ``mapInPandas``.
-"""
+"""Price forecasts from aggregates: the last price carried forward, a linear trend, and a backtest of both."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType, DoubleType, FloatType, IntegerType, StringType, StructField, StructType,
-)
-
-from ledgerline.functions import lstm
-from ledgerline.operators.features import LOOKBACK, accuracy
-from ledgerline.session import ship_package
 
-TRAINING_RESULT = StructType([
-    StructField("commodity", StringType()), StructField("status", StringType()),
-    StructField("n_train", IntegerType()), StructField("n_test", IntegerType()),
-    StructField("train_rmse", DoubleType()), StructField("test_rmse", DoubleType()),
-    StructField("test_mae", DoubleType()), StructField("weights", ArrayType(FloatType())),
-    StructField("error", StringType()),
-])
+from ledgerline.functions.columns import time_order_key, utc_date
 
-MODEL_STEPS = StructType([
-    StructField("commodity", StringType()), StructField("step", IntegerType()),
-    StructField("predicted", DoubleType()),
-])
+#: Ticks a commodity must have before its forecasts are tested.
+MIN_TICKS = 70
+#: Days that a trend looks back on.
+LOOKBACK_DAYS = 60
 
 
-def train_models(split: DataFrame, epochs: int = 50, batch_size: int = 32, lr: float = 1e-3,
-                 dropout: float = 0.2, hidden: int = 50, layers: int = 3,
-                 seed: int = 0) -> DataFrame:
-    """Train one model per commodity on its 'train' sequences; report scaled hold-out errors.
-
-    A commodity whose training raises is reported with status 'failed' and
-    the error text; the other commodities are unaffected.
-    """
-    shape = lstm.LSTMShape(layers=layers, hidden=hidden)
+def _steps(horizon: int) -> Column:
+    if not 1 <= horizon <= 30:
+        raise ValueError("horizon must be between 1 and 30")
+    return F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        commodity = pdf["commodity"].iloc[0]
-        pdf = pdf.sort_values("seq_index")
-        train = pdf[pdf["split"] == "train"]
-        test = pdf[pdf["split"] == "test"]
-        row = {"commodity": commodity, "n_train": len(train), "n_test": len(test),
-               "train_rmse": None, "test_rmse": None, "test_mae": None, "weights": None,
-               "error": None}
-        try:
-            x_train = np.stack(train["features"].to_numpy()) if len(train) else np.zeros((0, LOOKBACK))
-            params = lstm.train(x_train, train["label"].to_numpy(), shape, epochs, batch_size,
-                                lr, dropout, seed)
-            if len(train):
-                e = lstm.predict(params, x_train, shape) - train["label"].to_numpy()
-                row["train_rmse"] = float(np.sqrt(np.mean(e.astype(np.float64) ** 2)))
-            if len(test):
-                x_test = np.stack(test["features"].to_numpy())
-                e = (lstm.predict(params, x_test, shape) - test["label"].to_numpy()).astype(np.float64)
-                row["test_rmse"] = float(np.sqrt(np.mean(e ** 2)))
-                row["test_mae"] = float(np.mean(np.abs(e)))
-            row["weights"] = lstm.flatten(params).tolist()
-            row["status"] = "trained"
-        except Exception as exc:  # one series failing must not stop the others
-            row["status"] = "failed"
-            row["error"] = f"{type(exc).__name__}: {exc}"
-        return pd.DataFrame([row], columns=TRAINING_RESULT.fieldNames())
 
-    spark = split.sparkSession
-    ship_package(spark)
-    # An explicit partition count is never merged by adaptive execution, so
-    # the commodities train in parallel tasks even when their rows are few.
-    tasks = max(32, 4 * spark.sparkContext.defaultParallelism)
-    return (split.select("commodity", "seq_index", "features", "label", "split")
-            .repartition(tasks, "commodity")
-            .groupBy("commodity").applyInPandas(fit, TRAINING_RESULT))
+def carried_forward(ticks: DataFrame, as_of: Column, horizon: int = 7) -> DataFrame:
+    """The price of each commodity's latest tick for each of the ``horizon`` days after ``as_of``."""
+    last = ticks.groupBy("commodity").agg(F.max_by("price", time_order_key("timestamp", "tick_id")).alias("price"))
+    return last.select("commodity", _steps(horizon), "price").select(
+        "commodity", "step", F.date_add(as_of, F.col("step")).alias("date"), F.round("price", 2).alias("predicted_price"))
 
 
-def training_report(results: DataFrame, eligibility: DataFrame) -> DataFrame:
-    """One row per commodity with a valid tick: trained, failed or ineligible, with metrics."""
-    joined = eligibility.select("commodity", "eligible").join(results, "commodity", "left")
-    status = F.when(~F.col("eligible"), F.lit("ineligible")).otherwise(F.col("status"))
-    trained = status == "trained"
-    return joined.select(
-        "commodity", status.alias("status"),
-        F.coalesce("n_train", F.lit(0)).alias("n_train"),
-        F.coalesce("n_test", F.lit(0)).alias("n_test"),
-        F.when(trained, F.col("train_rmse")).alias("train_rmse"),
-        F.when(trained, F.col("test_rmse")).alias("test_rmse"),
-        F.when(trained, F.col("test_mae")).alias("test_mae"),
-        F.when(trained, accuracy(F.col("test_rmse"))).alias("model_accuracy"),
-    )
+def trend(ticks: DataFrame, as_of: Column, horizon: int = 7, lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """The least-squares line through each commodity's daily mean prices, continued for ``horizon`` days.
 
-
-def model_forecasts(inputs: DataFrame, horizon: int, hidden: int = 50, layers: int = 3) -> DataFrame:
-    """Recursive forecasts for rows of (commodity, window array<double>, weights, scaler_min, scaler_max).
-
-    Returns (commodity, step, predicted) with predictions already unscaled.
+    Uses the ``lookback`` dates that end with ``as_of``; commodities with
+    prices on fewer than two of them have no forecast.  Days count from ``as_of``.
     """
-    shape = lstm.LSTMShape(layers=layers, hidden=hidden)
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for commodity, window, weights, lo, hi in zip(pdf["commodity"], pdf["window"],
-                                                          pdf["weights"], pdf["scaler_min"],
-                                                          pdf["scaler_max"]):
-                span = (hi - lo) or 1.0
-                params = lstm.unflatten(np.asarray(weights, dtype=np.float32), shape)
-                scaled = (np.asarray(window, dtype=np.float64) - lo) / span
-                preds = lstm.recursive_forecast(params, scaled, horizon, shape)
-                for step, value in enumerate(preds, start=1):
-                    out.append((commodity, step, float(value) * span + lo))
-            yield pd.DataFrame(out, columns=MODEL_STEPS.fieldNames())
-
-    ship_package(inputs.sparkSession)
-    return inputs.select("commodity", "window", "weights", "scaler_min", "scaler_max").mapInPandas(
-        run, MODEL_STEPS)
-
-
-def carried_forward(last: DataFrame, horizon: int) -> DataFrame:
-    """The last price repeated for steps 1..horizon (rows of commodity, last_price)."""
-    return last.select("commodity", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
-                       F.col("last_price").alias("predicted"))
-
-
-def dated(steps: DataFrame, as_of: Column, method: str) -> DataFrame:
-    return steps.select("commodity", F.col("step").cast("int").alias("step"),
-                        F.date_add(as_of, F.col("step")).alias("date"),
-                        F.round("predicted", 2).alias("predicted_price"),
-                        F.lit(method).alias("method"))
+    daily = (ticks.select("commodity", "price", F.date_diff(utc_date("timestamp"), as_of).cast("double").alias("day"))
+             .where((F.col("day") <= 0) & (F.col("day") > -lookback))
+             .groupBy("commodity", "day").agg(F.avg("price").alias("price")))
+    line = daily.groupBy("commodity").agg(
+        F.regr_slope("price", "day").alias("slope"), F.avg("day").alias("mean_day"), F.avg("price").alias("mean_price"),
+        F.min("price").alias("low"), F.max("price").alias("high"), F.count("*").alias("days")).where("days >= 2")
+    value = F.col("mean_price") + F.col("slope") * (F.col("step") - F.col("mean_day"))
+    return line.select("*", _steps(horizon)).select(
+        "commodity", "step", F.date_add(as_of, F.col("step")).alias("date"),
+        F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(value).alias("predicted_price"))
+
+
+def backtest(ticks: DataFrame, horizon: int = 7, lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """Mean absolute and root mean square error of both forecasts of later closes, by commodity and step.
+
+    Every date with a close, by whose end a commodity has ``MIN_TICKS`` ticks,
+    forecasts the closes of the next ``horizon`` days.  The trend is fitted
+    anew at each, to the closes of the ``lookback`` dates that end with it.
+    Windows run over one row per commodity and day, not over ticks.
+    """
+    closes = (ticks.groupBy("commodity", utc_date("timestamp").alias("date"))
+              .agg(F.max_by("price", time_order_key("timestamp", "tick_id")).alias("close"), F.count("*").alias("n"))
+              .withColumn("day", F.date_diff("date", F.lit("2000-01-01").cast("date"))))
+    by_day = Window.partitionBy("commodity").orderBy("day")
+    recent = by_day.rangeBetween(1 - lookback, 0)
+    origins = (closes.withColumn("seen", F.sum("n").over(by_day))
+               .withColumn("slope", F.coalesce(F.regr_slope("close", "day").over(recent), F.lit(0.0)))
+               .withColumn("mean_day", F.avg("day").over(recent)).withColumn("mean_close", F.avg("close").over(recent))
+               .where(F.col("seen") >= MIN_TICKS)
+               .select("commodity", "close", "slope", "mean_day", "mean_close", F.col("day").alias("origin"), _steps(horizon))
+               .withColumn("day", F.col("origin") + F.col("step")))
+    later = closes.select("commodity", "day", F.col("close").alias("actual"))
+    errors = origins.join(later, ["commodity", "day"]).select(
+        "commodity", "step", (F.col("close") - F.col("actual")).alias("carried"),
+        (F.col("mean_close") + F.col("slope") * (F.col("day") - F.col("mean_day")) - F.col("actual")).alias("model"))
+    return errors.groupBy("commodity", "step").agg(
+        F.count("*").alias("forecasts"),
+        *[f for m in ("carried", "model") for f in (F.avg(F.abs(m)).alias(f"{m}_mae"), F.sqrt(F.avg(F.col(m) * F.col(m))).alias(f"{m}_rmse"))])

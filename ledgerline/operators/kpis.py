@@ -74,6 +74,40 @@ def period_kpis(ticks: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def intraday_bars(ticks: DataFrame, grain: str = "hour") -> DataFrame:
+    """Price bars per commodity and UTC hour or minute."""
+    if grain not in ("hour", "minute"):
+        raise ValueError("grain must be 'hour' or 'minute'")
+    step = 3_600_000_000 if grain == "hour" else 60_000_000
+    micros = F.unix_micros("timestamp")
+    rows = ticks.select("commodity", F.timestamp_micros(micros - F.pmod(micros, F.lit(step))).alias("bar_start"),
+                        "price", time_order_key("timestamp", "tick_id").alias("_order"))
+    return rows.groupBy("commodity", "bar_start").agg(
+        F.min_by("price", "_order").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", "_order").alias("close"), F.avg("price").alias("avg_price"),
+        F.stddev_samp("price").alias("volatility"), F.count("*").alias("ticks"))
+
+
+def daily_from_bars(bars: DataFrame) -> DataFrame:
+    """The daily KPI table from stored bars of either grain.
+
+    A day's squared deviations are those inside its bars and those of the bars' means around the day's.
+    """
+    n, mean = F.col("ticks"), F.col("avg_price")
+    rows = bars.withColumn("date", utc_date("bar_start"))
+    centre = rows.groupBy("commodity", "date").agg((F.sum(n * mean) / F.sum(n)).alias("_mean"))
+    off = F.coalesce(F.col("volatility"), F.lit(0.0))
+    days = rows.join(centre, ["commodity", "date"]).groupBy("commodity", "date").agg(
+        F.first("_mean").alias("avg_daily_price"), F.min("low").alias("daily_low"), F.max("high").alias("daily_high"),
+        F.sum(n).alias("daily_observations"),
+        F.sum((n - 1) * off * off + n * (mean - F.col("_mean")) * (mean - F.col("_mean"))).alias("_squares"),
+        F.min_by("open", "bar_start").alias("_first"), F.max_by("close", "bar_start").alias("_last"))
+    return days.select(
+        "commodity", "date", "avg_daily_price", "daily_low", "daily_high", "daily_observations",
+        F.sqrt(F.try_divide(F.col("_squares"), F.col("daily_observations") - 1)).alias("daily_volatility"),
+        (F.col("daily_high") - F.col("daily_low")).alias("daily_range"), pct_change("_last", "_first").alias("daily_return"))
+
+
 def daily_kpis(ticks: DataFrame) -> DataFrame:
     return period_kpis(ticks, "daily")
 

@@ -45,22 +45,17 @@ SCORED = StructType([
     StructField("raw_output", StringType()), StructField("error", StringType()),
 ])
 
-PAIR_BROADCAST_ROWS = 100_000
 
-
-def candidate_pairs(resumes: DataFrame, jds: DataFrame,
-                    broadcast_rows: int = PAIR_BROADCAST_ROWS) -> DataFrame:
+def candidate_pairs(resumes: DataFrame, jds: DataFrame) -> DataFrame:
     """Every extracted resume (non-null text) with every job description.
 
-    The product is the result itself.  The job-description side is broadcast
-    after its row count is checked against ``broadcast_rows``; a larger one is
-    paired by a partitioned cartesian product instead.
+    The product is the result itself.  The planner broadcasts the
+    job-description side where its measured size allows.
     """
     r = resumes.where(F.col("text").isNotNull()).select(
         F.col("file_id").alias("resume_file_id"), "file_name", F.col("text").alias("resume_text"))
     j = jds.select("jd_id", "title", "jd_text")
-    side = F.broadcast(j) if j.count() <= broadcast_rows else j
-    return r.crossJoin(side).select("resume_file_id", "file_name", "jd_id", "title",
+    return r.crossJoin(j).select("resume_file_id", "file_name", "jd_id", "title",
                                     "resume_text", "jd_text")
 
 
@@ -139,13 +134,15 @@ def category_scores(replies: DataFrame) -> DataFrame:
     return replies.select("reply_id", R.category_scores(F.col("raw_output")).alias("scores"))
 
 
-def pivot_category_scores(scores: DataFrame, categories: list[str]) -> DataFrame:
-    """One column per named category (NULL where a reply has no such line).
+def category_score_table(results: DataFrame, categories: list[str]) -> DataFrame:
+    """Match results with one column per named category and a map of all others.
 
-    The categories are passed in, so the pivot needs no pass over the data
-    to find them and the output schema is fixed.
+    The categories are passed in, so no pass over the data has to find them and the schema is fixed.
     """
-    return scores.select("reply_id", *[F.col("scores")[c].alias(c) for c in categories])
+    return results.withColumn("scores", R.category_scores(F.col("raw_output"))).select(
+        "resume_file_id", "jd_id", "resume", "job_description", "match_score", "verdict",
+        *[F.col("scores")[c].alias(c.lower().replace(" ", "_")) for c in categories],
+        F.map_filter("scores", lambda k, _: ~k.isin(*categories)).alias("other_scores"))
 
 
 def match_results(chosen: DataFrame, files: DataFrame, postings: DataFrame) -> DataFrame:

@@ -1,38 +1,49 @@
 """Price views over valid ticks: latest prices, newest-N histories, price cards, board rows,
 and data-quality reports on the raw tick feed.
 
-Per-commodity "newest N" selections rank with ``row_number`` and filter on the
-rank.  Spark turns that into a ``WindowGroupLimit`` that keeps at most N rows
-per commodity in every map task before the shuffle, so a commodity with a
-large share of the ticks ships only N rows per task.  The limit must not
-exceed ``spark.sql.optimizer.windowGroupLimitThreshold``; ``newest_per_commodity``
-raises the setting when a caller asks for more.
+Per-commodity "newest N" selections rank ticks and filter on the rank, first
+within shares of a commodity and then over what is left of it.  Spark turns
+each step into a ``WindowGroupLimit`` that keeps at most N rows per group in
+every task before the shuffle, so no task meets a large part of a frequent commodity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import minute_text, money_text, norm_code, utc_date
 from ledgerline.operators.alerts import latest_ticks
 from ledgerline.sources.ticks import RAW_TICK_COLUMNS, reject_reason
 
-_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
-
-
-def allow_group_limit(spark: SparkSession, n: int) -> None:
-    """Make sure a per-group limit of ``n`` still runs as a pre-shuffle group limit."""
-    current = int(spark.conf.get(_LIMIT_CONF, "1000"))
-    if n > current:
-        spark.conf.set(_LIMIT_CONF, str(n))
+#: Group limits up to this rank run before the shuffle (Spark's own setting is 1,000).
+GROUP_LIMIT = 10_000
+#: Shares that each commodity's ticks are dealt to before the final ranking.
+SHARES = 64
 
 
 def newest_per_commodity(ticks: DataFrame, n: int) -> DataFrame:
-    """The ``n`` newest ticks of each commodity with ``rank`` 1 for the newest."""
-    allow_group_limit(ticks.sparkSession, n)
-    w = Window.partitionBy("commodity").orderBy(F.col("timestamp").desc(), F.col("tick_id").desc())
-    return ticks.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    """The ``n`` newest ticks of each commodity with ``rank`` 1 for the newest.
+
+    ``ticks`` may hold re-delivered copies.  They tie in the dense rank, so the
+    few that are left at the end are removed there, not from the whole table.
+    """
+    ticks.sparkSession.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(GROUP_LIMIT))
+    order = [F.col("timestamp").desc(), F.col("tick_id").desc()]
+    share = F.pmod("tick_id", F.lit(SHARES))
+    few = (ticks.withColumn("_share", share)
+           .withColumn("rank", F.dense_rank().over(Window.partitionBy("commodity", "_share").orderBy(*order)))
+           .where(F.col("rank") <= n).drop("_share", "rank"))
+    return (few.withColumn("rank", F.dense_rank().over(Window.partitionBy("commodity").orderBy(*order)).cast("int"))
+            .where(F.col("rank") <= n).distinct())
+
+
+def recent_ticks(ticks: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` newest ticks over all commodities, newest first."""
+    order = [F.col("timestamp").desc(), F.col("tick_id").desc()]
+    top = ticks.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "tick_id", "commodity", "price", "timestamp", "source")
 
 
 def latest_prices(ticks: DataFrame) -> DataFrame:

@@ -22,8 +22,13 @@ DEFAULT_BASE_PRICE = 100.0
 
 
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` parses as a JSON object (``json_object_keys`` is NULL otherwise)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the whole of ``body`` is one JSON object.
+
+    The strict parser reads to the end only inside brackets, so the body is taken as the sole element of an array.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    one = F.try_variant_get(element, "$[0]", "variant").isNotNull() & F.try_variant_get(element, "$[1]", "variant").isNull()
+    return F.coalesce(one & F.schema_of_variant(element).startswith("ARRAY<OBJECT<"), F.lit(False))
 
 
 def payload_price(body: str = "body", status: str = "http_status") -> Column:

@@ -63,6 +63,9 @@ def return_correlation(daily: DataFrame, min_days: int = 30) -> DataFrame:
     per pair and date; a final aggregation merges them.  Pairs are ordered
     by code point, which is the binary order of their UTF-8 bytes.
     """
+    # Around each commodity's mean, sums of squares keep their digits for nearly constant series.
+    means = daily.groupBy("commodity").agg(F.avg("daily_return").alias("_mean"))
+    daily = daily.join(means, "commodity").withColumn("daily_return", F.col("daily_return") - F.col("_mean"))
     per_date = daily.groupBy("date").agg(
         F.collect_list("commodity").alias("names"), F.collect_list("daily_return").alias("values"))
     ship_package(daily.sparkSession)
@@ -76,10 +79,11 @@ def return_correlation(daily: DataFrame, min_days: int = 30) -> DataFrame:
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
     constant = (F.col("min_x") == F.col("max_x")) | (F.col("min_y") == F.col("max_y"))
+    ratio = F.try_divide(F.try_divide(cov, F.sqrt(F.greatest(vx, F.lit(0.0)))), F.sqrt(F.greatest(vy, F.lit(0.0))))
     # greatest/least skip NULLs, so the clamp against rounding sits inside the branch.
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy)))
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
     return pairs.where(F.col("days") >= min_days).select(
-        "commodity_a", "commodity_b", "days", F.when(~constant, clamped).alias("correlation"))
+        "commodity_a", "commodity_b", "days", F.when(~constant & ratio.isNotNull(), clamped).alias("correlation"))
 
 
 def value_at_risk(daily: DataFrame, include_portfolio: bool = True) -> DataFrame:

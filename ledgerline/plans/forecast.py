@@ -1,4 +1,4 @@
-"""Forecasting jobs: training features, model training and storage, and price forecasts."""
+"""Forecasting jobs: training features, carried-forward and trend forecasts, and their backtest."""
 
 from __future__ import annotations
 
@@ -6,30 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
-)
 
-from ledgerline.functions import lstm
-from ledgerline.functions.columns import norm_code, utc_date
+from ledgerline.functions.columns import utc_date
 from ledgerline.operators import features as FE
 from ledgerline.operators import forecast as FC
-from ledgerline.operators.prices import newest_per_commodity
-from ledgerline.schemas import MODELS
-from ledgerline.session import fresh_dir, ship_package, work_root
-from ledgerline.sources.tables import read_if_exists, read_table, table_path
-from ledgerline.sources.ticks import valid_ticks
+from ledgerline.sources.tables import read_table
+from ledgerline.sources.ticks import passing_ticks, tick_issues, valid_ticks
 
 _TICK_COLUMNS = ["tick_id", "commodity", "price", "timestamp"]
 
-# Model folders trained in this process, by (input folder, training settings).
-# Training is deterministic for given data and settings, so later forecast jobs
-# of the same run reuse the stored models instead of training again.
-_TRAINED: dict[tuple, str] = {}
-
-_DEFAULTS = {"epochs": 50, "batch_size": 32, "lr": 1e-3, "dropout": 0.2, "hidden": 50,
-             "layers": 3, "seed": 0}
-
 
 def ticks_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_ticks(read_table(spark, base_dir, "price_ticks"), _TICK_COLUMNS)
@@ -37,7 +22,7 @@ def ticks_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, base_dir: str, days: int = 30,
                      rows_per_day: int = 24) -> DataFrame:
-    return FE.training_history(ticks_of(spark, base_dir), days, rows_per_day)
+    return FE.training_history(passing_ticks(read_table(spark, base_dir, "price_ticks")).select(*_TICK_COLUMNS), days, rows_per_day)
 
 
 def training_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +30,7 @@ def training_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scaled_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FE.minmax_scale(FE.training_rows(ticks_of(spark, base_dir)))
+    return FE.minmax_scale(FE.training_rows(passing_ticks(read_table(spark, base_dir, "price_ticks")).select(*_TICK_COLUMNS)))
 
 
 def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,204 +56,30 @@ def forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return FE.stand_in_metrics(split_sequences(spark, base_dir))
 
 
-TRAINING_RUNS = StructType([
-    StructField("commodity", StringType()), StructField("status", StringType()),
-    StructField("n_train", IntegerType()), StructField("n_test", IntegerType()),
-    StructField("train_rmse", DoubleType()), StructField("test_rmse", DoubleType()),
-    StructField("test_mae", DoubleType()), StructField("model_accuracy", DoubleType()),
-])
-
-
-def forecast_model_training(spark: SparkSession, base_dir: str, model_dir: str | None = None,
-                            epochs: int = 50, batch_size: int = 32, lr: float = 1e-3,
-                            dropout: float = 0.2, hidden: int = 50, layers: int = 3,
-                            seed: int = 0) -> DataFrame:
-    """Train and store one model per eligible commodity; report status and hold-out metrics.
-
-    The report and the weights are written first, in one pass over the
-    training job, and everything returned is read back from storage:
-    ``{model_dir}/models`` (trained commodities only) and ``{model_dir}/runs``,
-    both partitioned by commodity with dynamic overwrite, so retraining a
-    commodity replaces its rows and leaves the others alone.
-    """
-    model_dir = model_dir or fresh_dir(spark, "models")
-    scaled = scaled_training_rows(spark, base_dir)
-    split = FE.chronological_split(FE.lookback_sequences(scaled))
-    results = FC.train_models(split, epochs, batch_size, lr, dropout, hidden, layers, seed)
-    eligibility = FE.training_eligibility(ticks_of(spark, base_dir))
-    bounds = scaled.groupBy("commodity").agg(F.min("price").alias("scaler_min"),
-                                             F.max("price").alias("scaler_max"))
-    staged = f"{model_dir}/_staged"
-    results.join(bounds, "commodity", "left").write.mode("overwrite").parquet(staged)
-    stored = spark.read.parquet(staged)
-    models = stored.where(F.col("status") == "trained").select(
-        "commodity", F.size("weights").cast("int").alias("n_weights"), "weights", "scaler_min",
-        "scaler_max", F.current_timestamp().alias("trained_at"))
-    (models.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("commodity").parquet(f"{model_dir}/models"))
-    report = FC.training_report(stored, eligibility)
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("commodity").parquet(f"{model_dir}/runs"))
-    _TRAINED[(base_dir, epochs, batch_size, lr, dropout, hidden, layers, seed)] = model_dir
-    return spark.read.schema(TRAINING_RUNS).parquet(f"{model_dir}/runs").select(
-        *TRAINING_RUNS.fieldNames())
-
-
-def input_fingerprint(spark: SparkSession, base_dir: str) -> str:
-    """Hash of the tick table's files (path, size, modification time): changes when the data does."""
-    import hashlib
-    files = (spark.read.parquet(table_path(base_dir, "price_ticks"))
-             .select("_metadata.file_path", "_metadata.file_size",
-                     "_metadata.file_modification_time").distinct()
-             .orderBy("file_path").collect())
-    return hashlib.sha256(repr([tuple(f) for f in files]).encode()).hexdigest()[:20]
-
-
-def trained_model_dir(spark: SparkSession, base_dir: str, **settings) -> str:
-    """Folder of models trained on ``base_dir``'s current ticks with these settings.
-
-    Models live under the shared work root in a folder named by the input
-    fingerprint and the settings, so any later job (in this process or
-    another) reuses them; they are trained when the folder has no report yet.
-    """
-    import hashlib
-    chosen = {**_DEFAULTS, **settings}
-    key = (base_dir, *[chosen[k] for k in _DEFAULTS])
-    if key in _TRAINED:
-        return _TRAINED[key]
-    tag = hashlib.sha256(repr(sorted(chosen.items())).encode()).hexdigest()[:12]
-    model_dir = f"{work_root(spark)}/ledgerline/models-{input_fingerprint(spark, base_dir)}-{tag}"
-    if read_if_exists(spark, f"{model_dir}/runs") is None:
-        forecast_model_training(spark, base_dir, model_dir, **chosen).collect()
-    _TRAINED[key] = model_dir
-    return model_dir
-
-
-def read_models(spark: SparkSession, model_dir: str) -> DataFrame:
-    return spark.read.schema(MODELS).parquet(f"{model_dir}/models").select(*MODELS.fieldNames())
-
-
-def model_table(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The stored models, one row per trained commodity."""
-    return read_models(spark, model_dir or trained_model_dir(spark, base_dir))
-
-
-def _default_as_of(spark: SparkSession, base_dir: str) -> dt.date | None:
-    raw = read_table(spark, base_dir, "price_ticks")
-    ok = (F.col("price").isNotNull() & F.col("timestamp").isNotNull()
-          & (norm_code("commodity") != ""))
-    return raw.where(ok).agg(F.max(utc_date("timestamp")).alias("d")).first()["d"]
-
-
-def forecasts(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
-              horizon: int = 7, model_dir: str | None = None) -> DataFrame:
-    """Forecast rows (commodity, step, date, predicted_price, method) without storing them."""
-    if not 1 <= horizon <= 30:
-        raise ValueError("horizon must be between 1 and 30")
-    as_of = as_of or _default_as_of(spark, base_dir)
-    model_dir = model_dir or trained_model_dir(spark, base_dir)
-    ticks = ticks_of(spark, base_dir)
-    last = newest_per_commodity(ticks, FE.LOOKBACK).groupBy("commodity").agg(
-        F.array_sort(F.collect_list(F.struct("timestamp", "tick_id", "price"))).alias("_rows"),
-        F.count(F.lit(1)).alias("_n"))
-    last = last.select("commodity", F.transform("_rows", lambda r: r["price"]).alias("window"),
-                       "_n", F.element_at("_rows", -1)["price"].alias("last_price"))
-    models = read_models(spark, model_dir)
-    joined = last.join(models, "commodity", "left")
-    use_model = F.col("weights").isNotNull() & (F.col("_n") >= FE.LOOKBACK)
-    when = F.lit(as_of).cast("date")
-    modelled = FC.dated(FC.model_forecasts(joined.where(use_model), horizon), when, "model")
-    fallback = FC.dated(FC.carried_forward(joined.where(~use_model), horizon), when, "fallback")
-    return modelled.unionByName(fallback)
-
-
-def price_forecast_run(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
-                       horizon: int = 7, model_dir: str | None = None,
-                       out_dir: str | None = None) -> DataFrame:
-    """Forecast every commodity and store the rows by (as_of, commodity).
-
-    A later run for the same as_of replaces that as_of's rows of the
-    commodities it forecasts; other dates and commodities stay.
-    """
-    as_of = as_of or _default_as_of(spark, base_dir)
-    out_dir = out_dir or fresh_dir(spark, "forecasts")
-    rows = forecasts(spark, base_dir, as_of, horizon, model_dir)
-    (rows.withColumn("as_of", F.lit(as_of).cast("date"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of", "commodity").parquet(out_dir))
-    stored = spark.read.parquet(out_dir).where(F.col("as_of") == F.lit(as_of).cast("date"))
-    return stored.select("commodity", "step", "date", "predicted_price", "method")
-
-
-SHARED_FORECAST = StructType([
-    StructField("commodity", StringType()), StructField("step", IntegerType()),
-    StructField("predicted_price", DoubleType()), StructField("status", StringType()),
-])
-
-
-def shared_model_forecast(spark: SparkSession, base_dir: str, weights=None, n_days: int = 3,
-                          window_rows: int = 1440, hidden: int = 50, layers: int = 3) -> DataFrame:
-    """Forecast every series with one shared model, rescaling each on its newest ``window_rows`` ticks.
-
-    ``weights`` is the flat parameter vector of the shared model.  Without it,
-    the stored model of the series with the most valid ticks is used.  Series
-    with fewer than 10 ticks get status 'too_short', fewer than 60
-    'insufficient_history'; neither is forecast.
-    """
-    import numpy as np
-    import pandas as pd
-
-    ticks = ticks_of(spark, base_dir)
-    if weights is None:
-        models = read_models(spark, trained_model_dir(spark, base_dir))
-        counts = ticks.groupBy("commodity").agg(F.count(F.lit(1)).alias("n"))
-        best = (models.join(counts, "commodity")
-                .orderBy(F.col("n").desc(), F.col("commodity")).select("weights").first())
-        if best is None:
-            raise ValueError("no stored model to share")
-        weights = best["weights"]
-    shared = spark.sparkContext.broadcast(np.asarray(weights, dtype=np.float32))
-    shape = lstm.LSTMShape(layers=layers, hidden=hidden)
-    recent = newest_per_commodity(ticks, window_rows).groupBy("commodity").agg(
-        F.array_sort(F.collect_list(F.struct("timestamp", "tick_id", "price"))).alias("_rows"))
-    series = recent.select("commodity", F.transform("_rows", lambda r: r["price"]).alias("prices"))
-
-    def run(batches):
-        params = lstm.unflatten(shared.value, shape)
-        for pdf in batches:
-            out = []
-            for commodity, prices in zip(pdf["commodity"], pdf["prices"]):
-                prices = np.asarray(prices, dtype=np.float64)
-                if len(prices) < 10:
-                    out.append((commodity, None, None, "too_short"))
-                    continue
-                if len(prices) < FE.LOOKBACK:
-                    out.append((commodity, None, None, "insufficient_history"))
-                    continue
-                lo, hi = prices.min(), prices.max()
-                span = (hi - lo) or 1.0
-                preds = lstm.recursive_forecast(params, (prices[-FE.LOOKBACK:] - lo) / span,
-                                                n_days, shape)
-                for step, value in enumerate(preds, start=1):
-                    out.append((commodity, step, round(float(value) * span + lo, 2), "ok"))
-            yield pd.DataFrame(out, columns=SHARED_FORECAST.fieldNames())
-
-    ship_package(spark)
-    return series.mapInPandas(run, SHARED_FORECAST)
-
-
-def history_with_forecast(spark: SparkSession, base_dir: str, days: int = 7,
-                          rows_per_day: int = 24, as_of: dt.date | None = None,
-                          horizon: int = 7, model_dir: str | None = None) -> DataFrame:
-    """Recent actual ticks and forecast points of each commodity on one time axis."""
-    actual = newest_per_commodity(ticks_of(spark, base_dir), days * rows_per_day).select(
-        "commodity", F.lit("actual").alias("kind"), F.col("tick_id").alias("ref"),
-        F.col("timestamp").alias("time"), "price")
-    predicted = forecasts(spark, base_dir, as_of, horizon, model_dir).select(
-        "commodity", F.lit("forecast").alias("kind"), F.col("step").cast("long").alias("ref"),
-        F.timestamp_seconds(F.unix_date("date").cast("long") * 86400).alias("time"),
-        F.col("predicted_price").alias("price"))
-    return actual.unionByName(predicted)
+def default_as_of(spark: SparkSession, base_dir: str) -> dt.date | None:
+    """UTC date of the latest valid tick of all commodities."""
+    ticks = passing_ticks(read_table(spark, base_dir, "price_ticks"))
+    return ticks.agg(F.max(utc_date("timestamp"))).first()[0]
+
+
+def carried_forward_forecast(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
+                             horizon: int = 7) -> DataFrame:
+    """Each commodity's last price up to ``as_of``, repeated for the next ``horizon`` days."""
+    day = F.lit(as_of or default_as_of(spark, base_dir)).cast("date")
+    ticks = passing_ticks(read_table(spark, base_dir, "price_ticks"))
+    return FC.carried_forward(ticks.where(utc_date("timestamp") <= day), day, horizon)
+
+
+def trend_forecast(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
+                   horizon: int = 7, lookback: int = 60) -> DataFrame:
+    """Each commodity's next ``horizon`` days on the straight line through its recent daily prices."""
+    day = F.lit(as_of or default_as_of(spark, base_dir)).cast("date")
+    return FC.trend(tick_issues(ticks_of(spark, base_dir)).where("issue is null"), day, horizon, lookback)
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str, horizon: int = 7) -> DataFrame:
+    """Errors of the carried-forward and the trend forecast against later closes, per commodity and step."""
+    return FC.backtest(ticks_of(spark, base_dir), horizon)
 
 
 # DuckDB statements stating the feature jobs; the tests compare with them.

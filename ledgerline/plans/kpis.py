@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import norm_code
 from ledgerline.operators import kpis as K
+from ledgerline.schemas import TICKS
 from ledgerline.session import fresh_dir
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.ticks import passing_ticks as passing
@@ -54,6 +55,16 @@ def price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.price_summary(load_valid_ticks(spark, base_dir))
 
 
+def intraday_rollup(spark: SparkSession, base_dir: str, grain: str = "hour", out_dir: str | None = None) -> DataFrame:
+    """Hourly or minute price bars, stored with the daily KPI table that is built from them."""
+    out_dir = out_dir or fresh_dir(spark, "intraday")
+    bars = K.intraday_bars(load_valid_ticks(spark, base_dir), grain)
+    bars.write.mode("overwrite").parquet(f"{out_dir}/bars")
+    stored = spark.read.schema(bars.schema).parquet(f"{out_dir}/bars")
+    K.daily_from_bars(stored).write.mode("overwrite").parquet(f"{out_dir}/daily_kpis")
+    return stored
+
+
 def kpi_commodities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted distinct commodities with valid ticks, their 1-based position and the total."""
     from ledgerline.operators.ranking import global_positions
@@ -81,7 +92,7 @@ def write_kpi_tables(spark: SparkSession, ticks: DataFrame, out_dir: str,
         # a fixed partition count keeps those writes spread over many tasks.
         (table.repartition(writers, "commodity").write.mode("overwrite")
          .partitionBy("commodity").parquet(path))
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(table.schema).parquet(path)
         (stored.select(*table.columns).write.mode("overwrite").option("header", True)
          .csv(f"{out_dir}/{kind}_kpis_csv"))
         return path
@@ -97,7 +108,9 @@ def read_kpi_table(spark: SparkSession, kpi_dir: str, kind: str) -> DataFrame:
     """A stored KPI table in its canonical column order."""
     if kind not in K.KPI_KINDS:
         raise ValueError(f"unknown KPI kind {kind!r}; expected one of {K.KPI_KINDS}")
-    df = spark.read.parquet(f"{kpi_dir}/{kind}_kpis")
+    # With the schema given, an empty table reads as no rows and a code like 0700 stays text.
+    empty = spark.createDataFrame([], TICKS)
+    df = spark.read.schema(K.kpi_table(empty, kind).schema).parquet(f"{kpi_dir}/{kind}_kpis")
     if kind == "overall":
         cols = K.OVERALL_COLUMNS
     elif kind == "momentum":
@@ -110,12 +123,12 @@ def read_kpi_table(spark: SparkSession, kpi_dir: str, kind: str) -> DataFrame:
 def kpi_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute and store the five KPI tables; one row per kind with the rows written.
 
-    The de-duplicated valid ticks are staged once as a table in the output
+    The de-duplicated valid ticks are staged once as a table in the work
     folder, which cuts the lineage: the five aggregations and a retried task
     read the staged table instead of repeating the de-duplicating shuffle.
     """
     out_dir = out_dir or fresh_dir(spark, "kpis")
-    staged_path = f"{out_dir}/_valid_ticks"
+    staged_path = fresh_dir(spark, "kpi_ticks")
     load_valid_ticks(spark, base_dir).write.mode("overwrite").parquet(staged_path)
     ticks = spark.read.parquet(staged_path)
     write_kpi_tables(spark, ticks, out_dir)
@@ -271,7 +284,7 @@ def merge_daily_kpis(spark: SparkSession, ticks: DataFrame, batch: DataFrame, ta
     day_ticks = (in_range.withColumn("date", utc_date("timestamp"))
                  .join(keys, ["commodity", "date"], "left_semi").drop("date"))
     recomputed = K.daily_kpis(day_ticks)
-    stored = spark.read.parquet(table_dir)
+    stored = spark.read.schema(recomputed.schema).parquet(table_dir)
     kept = (stored.join(dates, "date", "left_semi")
             .join(keys, ["commodity", "date"], "left_anti"))
     columns = ["commodity", "date", *K.period_columns("daily")]
@@ -288,7 +301,6 @@ def daily_kpi_upsert(spark: SparkSession, base_dir: str, cutoff=None,
     The returned table equals the daily KPIs over all valid ticks; merging
     the same late batch again changes nothing.
     """
-    import uuid
     out_dir = out_dir or fresh_dir(spark, "daily_upsert")
     cutoff = cutoff or default_cutoff(spark, base_dir)
     ticks = _valid_with_arrival(spark, base_dir)
@@ -296,8 +308,8 @@ def daily_kpi_upsert(spark: SparkSession, base_dir: str, cutoff=None,
     early = ticks.where(F.col("received_at") < F.lit(cutoff))
     (K.daily_kpis(early).write.mode("overwrite").partitionBy("date").parquet(table_dir))
     batch = ticks.where(F.col("received_at") >= F.lit(cutoff))
-    merge_daily_kpis(spark, ticks, batch, table_dir, f"{out_dir}/_merge-{uuid.uuid4().hex[:8]}")
-    return spark.read.parquet(table_dir).select("commodity", "date", *K.period_columns("daily"))
+    merge_daily_kpis(spark, ticks, batch, table_dir, fresh_dir(spark, "kpi_merge"))
+    return spark.read.schema(K.daily_kpis(early).schema).parquet(table_dir).select("commodity", "date", *K.period_columns("daily"))
 
 
 def daily_return_correlation(spark: SparkSession, base_dir: str, min_days: int = 30) -> DataFrame:

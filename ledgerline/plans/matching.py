@@ -131,6 +131,14 @@ def category_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.category_scores(answered_replies(spark, base_dir))
 
 
+CATEGORIES = ["Overall Match", "Education", "Experience", "Projects", "Leadership", "Machine Learning", "Big Data"]
+
+
+def category_score_table(spark: SparkSession, base_dir: str, categories: list[str] | None = None) -> DataFrame:
+    """Match results with category scores side by side, for comparing candidates."""
+    return M.category_score_table(match_results(spark, base_dir), categories or CATEGORIES)
+
+
 def rank_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.rank_matches(match_results(spark, base_dir))
 

@@ -15,14 +15,15 @@ from ledgerline.sources.logs import append_new_rows
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.ticks import (
     TICK_COLUMNS, append_rejects, append_ticks, passing_ticks, read_tick_table, rejected_ticks,
-    valid_ticks,
+    tick_issues, valid_ticks,
 )
 
 EXPORT_COLUMNS = ["tick_id", "commodity", "price", "timestamp", "source"]
 # CSV options for exports: RFC 4180 quoting (a quote inside a value is doubled),
 # records may span lines, timestamps keep microseconds and an explicit offset.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "encoding": "UTF-8", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+               "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def ticks_of(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -65,12 +66,26 @@ def latest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_history(spark: SparkSession, base_dir: str, n: int = 100,
                   commodity: str | None = None) -> DataFrame:
-    return PR.price_history(ticks_of(spark, base_dir), n, commodity)
+    return PR.price_history(passing_of(spark, base_dir), n, commodity)
+
+
+def recent_ticks(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
+    """The newest ticks over all commodities together, for a live feed."""
+    return PR.recent_ticks(ticks_of(spark, base_dir, ["tick_id", "commodity", "price", "timestamp", "source"]), n)
+
+
+def tick_cleansing(spark: SparkSession, base_dir: str, factor: float = 10.0, out_dir: str | None = None) -> DataFrame:
+    """Valid ticks with what is wrong with their price; clean ones and others are stored apart."""
+    out_dir = out_dir or fresh_dir(spark, "cleansed")
+    judged = tick_issues(ticks_of(spark, base_dir, ["tick_id", "commodity", "price", "timestamp"]), factor)
+    judged.where("issue is null").write.mode("overwrite").parquet(f"{out_dir}/clean")
+    judged.where("issue is not null").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.schema(judged.schema).parquet(f"{out_dir}/clean", f"{out_dir}/quarantine")
 
 
 def recent_price_stats(spark: SparkSession, base_dir: str, days: int = 7,
                        rows_per_day: int = 24) -> DataFrame:
-    return PR.recent_price_stats(ticks_of(spark, base_dir), days, rows_per_day)
+    return PR.recent_price_stats(passing_of(spark, base_dir), days, rows_per_day)
 
 
 def price_board(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -91,12 +91,4 @@ QUOTE_TICKS = _schema(
     ("price", DoubleType()), ("timestamp", TimestampType()), ("source", StringType()),
 )
 
-MODELS = _schema(
-    ("commodity", StringType()), ("n_weights", IntegerType()), ("weights", ArrayType(FloatType())),
-    ("scaler_min", DoubleType()), ("scaler_max", DoubleType()), ("trained_at", TimestampType()),
-)
-
-FORECASTS = _schema(
-    ("commodity", StringType()), ("step", IntegerType()), ("date", DateType()),
-    ("predicted_price", DoubleType()), ("method", StringType()),
-)
+EDGE_ALERTS = StructType([*ALERTS.fields[:3], StructField("previous_price", DoubleType()), *ALERTS.fields[3:]])

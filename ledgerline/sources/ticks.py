@@ -66,6 +66,18 @@ def valid_ticks(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return ticks.select(*cols).distinct()
 
 
+def tick_issues(ticks: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Valid ticks with ``issue``: ``not_positive``, ``outlier`` or null for a plausible price.
+
+    An outlier lies more than ``factor`` times above or below its commodity's
+    median positive price.
+    """
+    level = ticks.where("price > 0").groupBy("commodity").agg(F.percentile("price", F.lit(0.5)).alias("_level"))
+    far = (F.col("price") > F.col("_level") * factor) | (F.col("price") < F.col("_level") / factor)
+    issue = F.when(F.col("price") <= 0, "not_positive").when(far, "outlier")
+    return ticks.join(level, "commodity", "left").select(*ticks.columns, issue.alias("issue"))
+
+
 def rejected_ticks(raw: DataFrame) -> DataFrame:
     """One row per rejected ``tick_id`` with its raw columns and the reason."""
     return (raw.select(*RAW_TICK_COLUMNS).distinct()

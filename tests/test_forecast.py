@@ -4,10 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.functions import lstm
 from ledgerline.operators import features as FE
 from ledgerline.operators import forecast as FC
-from ledgerline.operators.prices import newest_per_commodity
 from ledgerline.plans import forecast as P
 from ledgerline.sources.ticks import valid_ticks
 from tests.helpers import raw_ticks
@@ -57,77 +55,31 @@ def test_training_history_order(spark):
     assert row.first_at < row.last_at
 
 
-def test_lstm_gradient_check():
-    shape = lstm.LSTMShape(layers=2, hidden=3)
-    old = lstm.DTYPE
-    lstm.DTYPE = np.float64
-    try:
-        rng = np.random.default_rng(4)
-        params = [p.astype(np.float64) for p in lstm.init_params(shape, rng)]
-        x, y = rng.random((4, 6)), rng.random(4)
-        pred, cache = lstm.forward(params, x, shape, keep=True)
-        grads = lstm.backward(params, y, pred, cache, shape)
-
-        def loss():
-            return float(np.mean((lstm.forward(params, x, shape) - y) ** 2))
-
-        for pi, p in enumerate(params):
-            for j in range(min(p.size, 4)):
-                keep = p.flat[j]
-                p.flat[j] = keep + 1e-6
-                up = loss()
-                p.flat[j] = keep - 1e-6
-                down = loss()
-                p.flat[j] = keep
-                assert (up - down) / 2e-6 == pytest.approx(grads[pi].flat[j], abs=1e-7)
-    finally:
-        lstm.DTYPE = old
-
-
-def test_default_model_size():
-    assert lstm.LSTMShape().n_weights() == 51451
-
-
-def test_training_is_seeded_and_learns():
-    t = np.arange(400)
-    wave = (np.sin(t * 0.2) + 1) / 2
-    x = np.stack([wave[i:i + 20] for i in range(300)])
-    y = wave[20:320]
-    shape = lstm.LSTMShape(layers=1, hidden=8)
-    a = lstm.flatten(lstm.train(x, y, shape, epochs=3, seed=7))
-    b = lstm.flatten(lstm.train(x, y, shape, epochs=3, seed=7))
-    assert np.array_equal(a, b)
-    untrained = lstm.init_params(shape, np.random.default_rng(7))
-    trained = lstm.train(x, y, shape, epochs=3, seed=7)
-    before = np.mean((lstm.predict(untrained, x, shape) - y) ** 2)
-    after = np.mean((lstm.predict(trained, x, shape) - y) ** 2)
-    assert after < before
-
-
-def test_train_store_and_forecast(spark, sf0001, scratch):
-    report = P.forecast_model_training(spark, sf0001, scratch, epochs=1, hidden=4, layers=1)
-    rows = {r.commodity: r for r in report.collect()}
-    elig = {r.commodity: r.eligible for r in P.training_eligibility(spark, sf0001).collect()}
-    assert set(rows) == set(elig)
-    for c, ok in elig.items():
-        assert rows[c].status == ("trained" if ok else "ineligible")
-    models = P.read_models(spark, scratch)
-    assert models.count() == sum(elig.values())
-    assert models.first().n_weights == lstm.LSTMShape(layers=1, hidden=4).n_weights()
-    # These weights have the small 1 x 4 shape, so forecast through the operator with it.
-    ticks = P.ticks_of(spark, sf0001)
-    last = ticks.groupBy("commodity").agg(
-        F.max_by("price", F.struct("timestamp", "tick_id")).alias("p"))
-    window = newest_per_commodity(ticks, 60).groupBy("commodity").agg(
-        F.array_sort(F.collect_list(F.struct("timestamp", "tick_id", "price"))).alias("r"))
-    window = window.select("commodity", F.transform("r", lambda e: e["price"]).alias("window"))
-    inputs = window.join(models, "commodity")
-    one = FC.model_forecasts(inputs, 2, hidden=4, layers=1).collect()
-    again = FC.model_forecasts(inputs, 2, hidden=4, layers=1).collect()
-    assert sorted(one) == sorted(again) and len(one) == 2 * models.count()
-    fallback = FC.dated(FC.carried_forward(last.withColumnRenamed("p", "last_price"), 2),
-                        F.lit(dt.date(2025, 1, 6)), "fallback").collect()
-    assert {r.date for r in fallback} == {dt.date(2025, 1, 7), dt.date(2025, 1, 8)}
+def test_forecasts_on_a_line(spark):
+    days = [(k, "A", 10.0 + 2 * k, f"2024-01-{k + 1:02d} 12:00", None) for k in range(20)]
+    ticks = valid_ticks(raw_ticks(spark, [*days, (90, "B", -1.005, "2024-01-03 00:00", None)]))
+    as_of = F.lit("2024-01-20").cast("date")
+    carried = {(r.commodity, r.step): (str(r.date), r.predicted_price) for r in FC.carried_forward(ticks, as_of, 2).collect()}
+    assert carried[("A", 2)] == ("2024-01-22", 48.0) and carried[("B", 1)][1] == pytest.approx(-1.0, abs=0.011)
+    line = {(r.commodity, r.step): r.predicted_price for r in FC.trend(ticks, as_of, 2).collect()}
+    assert line == {("A", 1): pytest.approx(50.0), ("A", 2): pytest.approx(52.0)}
+
+
+def test_backtest_uses_earlier_ticks_only(spark):
+    rng = np.random.default_rng(1)
+    prices = [float(x) for x in rng.uniform(5, 9, 40)]
+    rows = [(3 * k + j, "A", p, (dt.datetime(2024, 1, 1) + dt.timedelta(days=k, hours=j)).isoformat(sep=" "), None)
+            for k, p in enumerate(prices) for j in range(3)]
+    got = {r.step: r for r in FC.backtest(valid_ticks(raw_ticks(spark, rows)), 2).collect()}
+    for step in (1, 2):
+        carried, model = [], []
+        for origin in range(23, 40 - step):  # from the 70th tick on
+            slope, start = np.polyfit(range(origin + 1), prices[:origin + 1], 1)
+            carried.append(prices[origin] - prices[origin + step])
+            model.append(start + slope * (origin + step) - prices[origin + step])
+        assert got[step].forecasts == len(carried)
+        assert got[step].carried_mae == pytest.approx(np.abs(carried).mean())
+        assert got[step].model_rmse == pytest.approx(np.sqrt(np.square(model).mean()))
 
 
 def test_scaling_inverts(spark, sf0001):

@@ -5,6 +5,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions import replies as R
 from ledgerline.operators import matching as M
 from ledgerline.plans import matching as P
 from ledgerline.schemas import JOB_POSTINGS, LLM_REPLIES, RESUME_FILES
@@ -12,32 +13,6 @@ from ledgerline.sources import documents as D
 from tests.helpers import ts
 from tests.oracle import assert_same_rows, check_against_sql
 
-STOPS = "💡🔎🎯✅🚨🛠🏅📋🧠✨📢"
-
-
-def python_sections(raw):
-    """The section rules written with Python's re module, as a brute-force check."""
-    def pick(pattern, default):
-        m = re.search(pattern, raw, re.DOTALL)
-        return m.group(1).strip() if m else default
-
-    return (pick(r"📝 3-line Summary\s*:?(.+?)(?=\n[A-Z" + STOPS + r"]|$)", ""),
-            pick(r"✅ Strengths\s*:?(.+?)(?=\n[A-Z" + STOPS.replace("✅", "") + r"]|$)", ""),
-            pick(r"🚨 Weaknesses\s*:?(.+?)(?=\n[A-Z" + STOPS.replace("🚨", "") + r"]|$)", ""),
-            pick(r"📢 (?:Final )?Verdict\s*:?(.+)", "Unknown"))
-
-
-def python_scores(raw):
-    out = {}
-    for line in raw.split("\n"):
-        m = re.fullmatch(r"[ \t]*\|([^|\n]*)\|[ \t]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
-                         r"[ \t]*\|[ \t\r]*", line)
-        if m:
-            name = "".join(ch for ch in [m.group(1)]).strip(" \t\n\r\f\v*")
-            out.setdefault(name, float(m.group(2)))
-    return out
-
-
 def test_parse_scores_sql(spark, sf001):
     check_against_sql(P.parse_scores(spark, sf001), sf001, P.PARSE_SCORES_SQL)
 
@@ -46,17 +21,24 @@ def test_job_descriptions_sql(spark, sf001):
     check_against_sql(P.job_descriptions(spark, sf001), sf001, P.JOB_DESCRIPTIONS_SQL)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
-def test_sections_match_python_rules(spark, folder):
-    import os
-    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    replies = P.answered_replies(spark, base)
-    raw = {r.reply_id: r.raw_output for r in replies.select("reply_id", "raw_output").collect()}
-    got = [tuple(r) for r in P.parse_sections(spark, base).collect()]
-    expected = [(rid, *python_sections(text)) for rid, text in raw.items()]
-    assert_same_rows(got, expected)
-    scores = {r.reply_id: dict(r.scores) for r in P.category_scores(spark, base).collect()}
-    assert scores == {rid: python_scores(text) for rid, text in raw.items()}
+def test_section_boundaries(spark):
+    # Replies made up for the test, with the sections that a reader would mark in them.
+    cases = [
+        ("📝 3-line Summary: one\ntwo\nthree", ("one\ntwo\nthree", "", "", "Unknown")),
+        ("📝 3-line Summary\nlower\nUpper ends it", ("lower", "", "", "Unknown")),
+        ("✅ Strengths: a\n✅ b\n🚨 Weaknesses: c\n🚨 d\n✅ e", ("", "a\n✅ b", "c\n🚨 d", "Unknown")),
+        ("📢 Verdict: yes\nNo line ends it 📢", ("", "", "", "yes\nNo line ends it 📢")),
+        ("nothing here", ("", "", "", "Unknown")),
+    ]
+    rows = {r.reply_id: r for r in M.parsed_sections(reply_frame(spark, [t for t, _ in cases])).collect()}
+    for k, (_, expected) in enumerate(cases):
+        assert (rows[k].summary, rows[k].strengths, rows[k].weaknesses, rows[k].verdict) == expected
+
+
+def test_score_table_allows_any_white_space(spark):
+    text = "\u00a0| Skills |\u00a07 |\u2003\n| **Big Data** | 8.5 |\r\n|x|y|"
+    row = M.category_scores(reply_frame(spark, [text])).first()
+    assert dict(row.scores) == {"Skills": 7.0, "Big Data": 8.5}
 
 
 def reply_frame(spark, texts):
@@ -220,11 +202,14 @@ def test_strict_sections(spark):
     assert strict.verdict == loose.verdict == "** Interview"
 
 
-def test_pivot_scores(spark):
-    df = reply_frame(spark, ["| Python | 6 |\n| SQL | 8 |", "no table"])
-    wide = {r.reply_id: (r.Python, r.SQL, r.Go) for r in
-            M.pivot_category_scores(M.category_scores(df), ["Python", "SQL", "Go"]).collect()}
-    assert wide == {0: (6.0, 8.0, None), 1: (None, None, None)}
+def test_category_columns(spark, sf0001):
+    table = P.category_score_table(spark, sf0001).collect()
+    scores = {(r.resume_file_id, r.jd_id): dict(r.scores) for r in P.match_results(spark, sf0001).select(
+        "resume_file_id", "jd_id", R.category_scores(F.col("raw_output")).alias("scores")).collect()}
+    assert len(table) == len(scores) > 0
+    for row in table:
+        named = {c: row[c.lower().replace(" ", "_")] for c in P.CATEGORIES}
+        assert {k: v for k, v in named.items() if v is not None} | row.other_scores == scores[row.resume_file_id, row.jd_id]
 
 
 def test_results_as_json_array(spark, scratch):
