@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from ledgerline.session import ship_package
 
 #: Characters of text that one block gathers before its words are sent off.
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 8_000_000
 #: The split pattern of byte-level BPE vocabularies: contractions, letters, digits, other signs, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -81,6 +81,29 @@ def _blocks(batches: Iterator[pa.RecordBatch], specials: list[str]) -> Iterator[
         yield done()
 
 
+def _packed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
+def _numbers(values: np.ndarray) -> bytes:
+    """Numbers below 2**32, byte by byte with high bytes together, packed."""
+    return _packed(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _from_numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(_unpacked(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _runs(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` with these starts and sizes, one after another."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 def _special_tokens(vocabulary: str) -> list[str]:
     return [t["content"] for t in json.loads(vocabulary).get("added_tokens", [])]
 
@@ -102,64 +125,64 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     doc_type = pa.int64()
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, ids, lengths, order, _ in _blocks(batches, specials):
-            planes = order.view(np.uint8).reshape(-1, 4).T.tobytes()
             yield pa.record_batch(
-                [pa.array([key]), pa.array([ids], pa.list_(doc_type)), pa.array([lengths.tobytes()], pa.binary()),
-                 pa.array([pa.compress(planes, codec="zstd", asbytes=True)], pa.binary())],
-                ["block", "doc_ids", "lengths", "word_order"])
+                [pa.array([key]), pa.array([ids], pa.list_(doc_type)), pa.array([_numbers(lengths)], pa.binary()),
+                 pa.array([_numbers(order)], pa.binary())], ["block", "doc_ids", "lengths", "word_order"])
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, _, _, _, found in _blocks(batches, specials):
-            for start in range(0, len(found), 50_000):
-                part = found[start:start + 50_000]
-                yield pa.record_batch([pa.array([key] * len(part)), pa.array(range(start, start + len(part)), pa.int32()),
-                                       pa.array(part, pa.string())], ["block", "slot", "word"])
+            found = [w.encode() for w in found]
+            bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % buckets for w in found), np.int64, len(found))
+            slots = np.argsort(bucket, kind="stable")
+            parts = [x for x in np.split(slots, np.flatnonzero(np.diff(bucket[slots])) + 1) if len(x)]
+            # No UTF-8 text has the byte 0xff.
+            yield pa.record_batch(
+                [pa.array([key] * len(parts), pa.string()), pa.array([bucket[x[0]] for x in parts], pa.int64()),
+                 pa.array([_numbers(np.diff(x, prepend=0)) for x in parts], pa.binary()),
+                 pa.array([_packed(b"\xff".join([found[k] for k in x])) for x in parts], pa.binary())],
+                ["block", "bucket", "slots", "words"])
 
-    def encode_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_bucket(table: pa.Table) -> pa.Table:
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        last, last_ids = None, []
-        for batch in batches:
-            distinct, at = [], []
-            for word in batch.column("word").to_pylist():
-                if word != last:
-                    distinct.append(word)
-                    last = word
-                at.append(len(distinct))
-            ids = [last_ids, *(e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False))]
-            last_ids = ids[-1]
-            yield pa.record_batch([batch.column("block"), batch.column("slot"),
-                                   pa.array([ids[k] for k in at], pa.list_(pa.int32()))], ["block", "slot", "ids"])
+        distinct = _Slots()
+        uses = [np.fromiter(map(distinct.__getitem__, _unpacked(x.as_py()).split(b"\xff")), np.int64) for x in table["words"]]
+        every, ids = [w.decode() for w in distinct], []
+        for k in range(0, len(every), 10_000):
+            ids += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(every[k:k + 10_000], add_special_tokens=False)]
+        sizes = np.array([len(x) for x in ids], np.int64)
+        flat, starts = np.concatenate(ids), np.cumsum(sizes) - sizes
+        return pa.table([table["block"], table["slots"], pa.array([_numbers(sizes[x]) for x in uses], pa.binary()),
+                         pa.array([_numbers(_runs(flat, starts[x], sizes[x])) for x in uses], pa.binary())],
+                        ["block", "slots", "sizes", "ids"])
 
     def in_place(order: pa.Table, encoded: pa.Table) -> pa.Table:
-        empty = pa.table([pa.array([], doc_type), pa.array([], pa.list_(pa.int32()))], ["doc_id", "token_ids"])
+        changed = ValueError("the documents changed between two reads; store them before encoding")
         if len(order) != 1:
-            raise ValueError("the documents changed between two reads; store them before encoding")
+            raise changed
         row = order.to_pylist()[0]
-        lengths = np.frombuffer(row["lengths"], np.uint32)
-        count = int(lengths.sum())
-        planes = pa.decompress(row["word_order"], decompressed_size=4 * count, codec="zstd", asbytes=True) if count else b""
-        slots = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-        lists = encoded.sort_by("slot")["ids"].combine_chunks()
-        if count and int(slots.max()) >= len(lists):
-            raise ValueError("the documents changed between two reads; store them before encoding")
-        starts, sizes = lists.offsets.to_numpy()[:-1], np.diff(lists.offsets.to_numpy())
-        per_word = sizes[slots] if count else np.zeros(0, np.int32)
-        ends = np.concatenate([[0], np.cumsum(per_word, dtype=np.int64)])
-        at = np.repeat(starts[slots] - ends[:-1], per_word) + np.arange(ends[-1]) if count else slots
-        tokens = lists.values.to_numpy()[at] if count else np.zeros(0, np.int32)
+        lengths, slots = _from_numbers(row["lengths"]), _from_numbers(row["word_order"])
+        gather = lambda name: [_from_numbers(x.as_py()) for x in encoded[name]] or [np.zeros(0, np.uint32)]
+        at = np.concatenate([np.cumsum(x, dtype=np.int64) for x in gather("slots")])
+        if len(slots) and int(slots.max()) + 1 != len(at):
+            raise changed
+        found, flat = np.concatenate(gather("sizes")).astype(np.int64), np.concatenate(gather("ids"))
+        sizes, starts = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        sizes[at], starts[at] = found, np.cumsum(found) - found
+        tokens = _runs(flat, starts[slots], sizes[slots]).astype(np.int32)
+        ends = np.concatenate([[0], np.cumsum(sizes[slots])])
         offsets = ends[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])]
-        return pa.concat_tables([empty, pa.table(
-            [pa.array(row["doc_ids"], doc_type),
-             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens, pa.int32()))],
-            ["doc_id", "token_ids"])])
-
-    encoded = (texts.mapInArrow(words, "block string, slot int, word string")
-               .repartition("word").sortWithinPartitions("word")
-               .mapInArrow(encode_sorted, "block string, slot int, ids array<int>"))
+        return pa.table([pa.array(row["doc_ids"], doc_type),
+                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens, pa.int32()))],
+                        ["doc_id", "token_ids"])
+
+    encoded = (texts.mapInArrow(words, "block string, bucket long, slots binary, words binary")
+               .groupBy("bucket").applyInArrow(encode_bucket, "block string, slots binary, sizes binary, ids binary"))
     return (texts.mapInArrow(orders, f"block string, doc_ids array<{kind}>, lengths binary, word_order binary")
             .groupBy("block").cogroup(encoded.groupBy("block"))
             .applyInArrow(in_place, f"doc_id {kind}, token_ids array<int>"))
