@@ -108,9 +108,11 @@ def _special_tokens(vocabulary: str) -> list[str]:
     return [t["content"] for t in json.loads(vocabulary).get("added_tokens", [])]
 
 
-def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFrame:
     """Token ids of each text: ``doc_id`` and ``token_ids`` (array of int), one row per input row.
 
+    With ``packed``, ``token_ids`` is a binary of little-endian unsigned 32-bit numbers, as training loaders map them.
+
     ``tokenizer_file`` is a byte-level BPE vocabulary of the tokenizers
     library; it is read on the driver.  Ids equal those of its ``encode``
     without added special tokens; special tokens spelled out in a text become
@@ -177,6 +179,10 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         tokens = _runs(flat, starts[slots], sizes[slots]).astype(np.int32)
         ends = np.concatenate([[0], np.cumsum(sizes[slots])])
         offsets = ends[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])]
+        if packed:
+            data = tokens.astype("<u4")
+            return pa.table([pa.array(row["doc_ids"], doc_type), pa.array(
+                [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())], ["doc_id", "token_ids"])
         return pa.table([pa.array(row["doc_ids"], doc_type),
                          pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens, pa.int32()))],
                         ["doc_id", "token_ids"])
@@ -185,7 +191,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                .groupBy("bucket").applyInArrow(encode_bucket, "block string, slots binary, sizes binary, ids binary"))
     return (texts.mapInArrow(orders, f"block string, doc_ids array<{kind}>, lengths binary, word_order binary")
             .groupBy("block").cogroup(encoded.groupBy("block"))
-            .applyInArrow(in_place, f"doc_id {kind}, token_ids array<int>"))
+            .applyInArrow(in_place, f"doc_id {kind}, token_ids {'binary' if packed else 'array<int>'}"))
 
 
 def _pieces(vocabulary: str) -> list[bytes]:
@@ -200,7 +206,7 @@ def _pieces(vocabulary: str) -> list[bytes]:
 
 
 def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Adds ``text``, the pieces of ``token_ids`` in order, to ``doc_id`` and ``token_ids``.
+    """Adds ``text``, the pieces of ``token_ids`` in order, to ``doc_id`` and ``token_ids`` (array or packed).
 
     Each id is joined to its piece in the vocabulary, a table of fixed size
     that every task holds.  Special tokens are spelled out.  Null ids give an
@@ -209,11 +215,17 @@ def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     ship_package(tokens.sparkSession)
     pieces = dict(enumerate(_pieces(Path(tokenizer_file).read_text(encoding="utf-8"))))
 
+    def numbers(ids: pa.Scalar) -> list[int]:
+        if not ids.is_valid:
+            return []
+        return np.frombuffer(ids.as_py(), "<u4").tolist() if pa.types.is_binary(ids.type) else ids.values.to_pylist()
+
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join([pieces.get(i, b"") for i in ids.values.to_pylist()] if ids.is_valid else []).decode("utf-8", "replace")
-                     for ids in batch.column("token_ids")]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                texts = [b"".join([pieces.get(i, b"") for i in numbers(ids)]).decode("utf-8", "replace") for ids in part.column("token_ids")]
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "token_ids").mapInArrow(join_pieces, f"doc_id {kind}, token_ids array<int>, text string")
+    return tokens.select("doc_id", "token_ids").mapInArrow(join_pieces, f"doc_id {kind}, token_ids {tokens.schema['token_ids'].dataType.simpleString()}, text string")

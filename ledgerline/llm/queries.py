@@ -6,12 +6,8 @@ counts and digests, which are cheap to keep and compare between runs.
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,15 +92,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [x.values.to_numpy().astype("<u4") if x.is_valid else np.zeros(0, "<u4") for x in batch.column("token_ids")]
-            yield pa.record_batch([batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
-                                   pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids]), pa.array(
-                                       [hashlib.sha256(x.as_py().encode()).hexdigest() for x in batch.column("text")])],
-                                  ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    tokens = byte_pair.encode(_table(spark, folder, "documents"), vocabulary)
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    return byte_pair.decode(tokens, vocabulary).mapInArrow(
-        digests, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    tokens = byte_pair.encode(_table(spark, folder, "documents"), vocabulary, packed=True)
+    return byte_pair.decode(tokens, vocabulary).select(
+        "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
