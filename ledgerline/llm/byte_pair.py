@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ import regex
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.session import ship_package
@@ -37,6 +39,15 @@ class _Slots(dict):
         return slot
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> Tokenizer:
+    """The tokenizer of a vocabulary, parsed once per Python process rather than once per group of words."""
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _splitter(specials: list[str]):
     """A function from a text to its words, special tokens standing alone."""
     if not specials:
@@ -111,7 +122,8 @@ def _special_tokens(vocabulary: str) -> list[str]:
 def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFrame:
     """Token ids of each text: ``doc_id`` and ``token_ids`` (array of int), one row per input row.
 
-    With ``packed``, ``token_ids`` is a binary of little-endian unsigned 32-bit numbers, as training loaders map them.
+    With ``packed``, the column ``packed_ids`` holds them once more as a binary of little-endian
+    unsigned 32-bit numbers, as training loaders map them.
 
     ``tokenizer_file`` is a byte-level BPE vocabulary of the tokenizers
     library; it is read on the driver.  Ids equal those of its ``encode``
@@ -149,9 +161,7 @@ def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFr
                 ["block", "bucket", "slots", "words"])
 
     def encode_bucket(table: pa.Table) -> pa.Table:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(vocabulary)
         distinct = _Slots()
         uses = [np.fromiter(map(distinct.__getitem__, _unpacked(x.as_py()).split(b"\xff")), np.int64) for x in table["words"]]
         every, ids = [w.decode() for w in distinct], []
@@ -179,19 +189,17 @@ def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFr
         tokens = _runs(flat, starts[slots], sizes[slots]).astype(np.int32)
         ends = np.concatenate([[0], np.cumsum(sizes[slots])])
         offsets = ends[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])]
+        columns = {"doc_id": pa.array(row["doc_ids"], doc_type),
+                   "token_ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens, pa.int32()))}
         if packed:
-            data = tokens.astype("<u4")
-            return pa.table([pa.array(row["doc_ids"], doc_type), pa.array(
-                [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())], ["doc_id", "token_ids"])
-        return pa.table([pa.array(row["doc_ids"], doc_type),
-                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens, pa.int32()))],
-                        ["doc_id", "token_ids"])
+            columns["packed_ids"] = pa.array([tokens[a:b].astype("<u4").tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
+        return pa.table(columns)
 
     encoded = (texts.mapInArrow(words, "block string, bucket long, slots binary, words binary")
                .groupBy("bucket").applyInArrow(encode_bucket, "block string, slots binary, sizes binary, ids binary"))
     return (texts.mapInArrow(orders, f"block string, doc_ids array<{kind}>, lengths binary, word_order binary")
             .groupBy("block").cogroup(encoded.groupBy("block"))
-            .applyInArrow(in_place, f"doc_id {kind}, token_ids {'binary' if packed else 'array<int>'}"))
+            .applyInArrow(in_place, f"doc_id {kind}, token_ids array<int>{', packed_ids binary' if packed else ''}"))
 
 
 def _pieces(vocabulary: str) -> list[bytes]:
@@ -206,26 +214,15 @@ def _pieces(vocabulary: str) -> list[bytes]:
 
 
 def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Adds ``text``, the pieces of ``token_ids`` in order, to ``doc_id`` and ``token_ids`` (array or packed).
+    """Adds ``text``, the pieces of ``token_ids`` in order, to the columns of ``tokens``.
 
-    Each id is joined to its piece in the vocabulary, a table of fixed size
-    that every task holds.  Special tokens are spelled out.  Null ids give an
-    empty text; ids outside the vocabulary give nothing.
+    Each id is looked up in the vocabulary, a table of fixed size that every
+    task holds.  Special tokens are spelled out.  Null ids give an empty text;
+    ids outside the vocabulary give nothing; bytes that form no character
+    become U+FFFD.  A column ``text`` of ``tokens`` is replaced.
     """
-    ship_package(tokens.sparkSession)
-    pieces = dict(enumerate(_pieces(Path(tokenizer_file).read_text(encoding="utf-8"))))
-
-    def numbers(ids: pa.Scalar) -> list[int]:
-        if not ids.is_valid:
-            return []
-        return np.frombuffer(ids.as_py(), "<u4").tolist() if pa.types.is_binary(ids.type) else ids.values.to_pylist()
-
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                texts = [b"".join([pieces.get(i, b"") for i in numbers(ids)]).decode("utf-8", "replace") for ids in part.column("token_ids")]
-                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
-
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "token_ids").mapInArrow(join_pieces, f"doc_id {kind}, token_ids {tokens.schema['token_ids'].dataType.simpleString()}, text string")
+    pieces = _pieces(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # One literal that the planner splits once; a literal per piece would take long to send.
+    by_id = F.split(F.lit(" ".join(x.hex() for x in pieces)), " ")
+    joined = F.array_join(F.transform("token_ids", lambda i: F.get(by_id, i)), "")
+    return tokens.withColumn("text", F.make_valid_utf8(F.unhex(F.coalesce(joined, F.lit(""))).cast("string")))

@@ -94,5 +94,5 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
     tokens = byte_pair.encode(_table(spark, folder, "documents"), vocabulary, packed=True)
     return byte_pair.decode(tokens, vocabulary).select(
-        "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -34,6 +34,14 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     assert byte_pair.encode(documents(spark, texts).limit(0), vocabulary).count() == 0
 
 
+def test_odd_token_ids_decode_as_described(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    part_of_a_character, letter = 128, 50
+    tokens = spark.createDataFrame([(1, [10**6, -1, None, letter], "old"), (2, None, None), (3, [], ""), (4, [part_of_a_character, letter], "")],
+                                   "doc_id long, token_ids array<int>, text string")
+    assert {r["doc_id"]: r["text"] for r in byte_pair.decode(tokens, vocabulary).collect()} == {1: "S", 2: "", 3: "", 4: "\ufffdS"}
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     rng = np.random.default_rng(4)
     kinds = {"aa": ["ba", "bo", "li"], "bb": ["krz", "ski", "wo"]}
