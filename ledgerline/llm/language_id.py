@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.staging import chosen_by_hash
 from ledgerline.session import ship_package
 
 #: Log2 of the number of hashed feature weights.
@@ -142,9 +143,7 @@ def train(labelled: DataFrame, per_language: int = 400, chars: int = 2000, epoch
     sees languages change inside a text.
     """
     usable = labelled.where("doc_id is not null and text is not null and lang is not null")
-    chosen = (usable.select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
-              .where(F.col("place") <= per_language).select("doc_id").distinct())
+    chosen = chosen_by_hash(usable.select("doc_id", "lang"), "lang", per_language).select("doc_id").distinct()
     span = F.greatest(F.length("text") - chars, F.lit(0)) + 1
     passages = usable.join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "lang", F.substring("text", F.pmod(F.xxhash64("doc_id"), span).cast("int") + 1, F.lit(chars)).alias("text"))

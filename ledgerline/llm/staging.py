@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import fresh_dir
@@ -20,6 +20,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def chosen_by_hash(df: DataFrame, group: str, n: int) -> DataFrame:
+    """The ``n`` rows of each ``group`` whose ``doc_id`` has the smallest hashes.
+
+    Each of 32 shares of a group is cut down to ``n`` rows before the whole
+    group is ranked, so a group that holds most rows never meets in one task.
+    """
+    order = F.xxhash64("doc_id"), "doc_id"
+    for part in ([group, F.pmod(F.hash("doc_id"), F.lit(32))], [group]):
+        df = df.withColumn("_place", F.row_number().over(Window.partitionBy(*part).orderBy(*order))).where(F.col("_place") <= n).drop("_place")
+    return df
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest vertex reachable from each vertex that has an edge.
 

@@ -10,9 +10,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.staging import chosen_by_hash
 from ledgerline.session import ship_package
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -108,9 +109,7 @@ def train(labelled: DataFrame, per_class: int = 4000, strength: float = 4.0) ->
     Without texts of both classes nothing is found toxic.
     """
     usable = labelled.where("doc_id is not null and text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    chosen = (usable.select("doc_id", "toxic").distinct()
-              .withColumn("place", F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")))
-              .where(F.col("place") <= per_class).drop("place"))
+    chosen = chosen_by_hash(usable.select("doc_id", "toxic").distinct(), "toxic", per_class)
     rows = usable.join(F.broadcast(chosen), ["doc_id", "toxic"]).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     by_class = [[_WORD.findall(r["text"].lower()) for r in rows if r["toxic"] == k] for k in (0, 1)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import byte_pair, language_id, licenses, mixing, quality, secret_scan, toxicity, warc
+from ledgerline.llm.staging import chosen_by_hash
 from ledgerline.llm.toxicity import segments
 
 DOCS = "doc_id long, text string, lang string, source string, score string"
@@ -158,3 +159,10 @@ def test_broken_framing_and_missing_segments(spark, scratch):
     spark.createDataFrame([(lost,)], "value string").write.option("lineSep", "\r\n\r\n").text(f"{scratch}/w")
     row = warc.read_archives(spark, f"{scratch}/w").first()
     assert row["record_id"] == "<a>" and not row["complete"] and row["payload"] is None
+
+
+def test_sample_of_each_group_equals_a_plain_sort_by_hash(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "rare").otherwise("hot").alias("kind"))
+    hashes = sorted((r["h"], r["doc_id"], r["kind"]) for r in rows.withColumn("h", F.xxhash64("doc_id")).collect())
+    expected = {i for kind in ("rare", "hot") for i in [i for _, i, k in hashes if k == kind][:40]}
+    assert sorted(r["doc_id"] for r in chosen_by_hash(rows, "kind", 40).collect()) == sorted(expected)
