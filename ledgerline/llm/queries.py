@@ -54,8 +54,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, by a model trained on labelled ones that aren't held out."""
     docs = _table(spark, folder, "documents")
-    labelled = docs.select("doc_id", "text").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.train(labelled.where(~_held_out()))
+    model = toxicity.train(docs.where(~_held_out()), _table(spark, folder, "labels"))
     return toxicity.score(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

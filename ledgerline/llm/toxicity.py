@@ -99,18 +99,19 @@ def _decay(scores: np.ndarray) -> float:
     return high
 
 
-def train(labelled: DataFrame, per_class: int = 4000, strength: float = 4.0) -> Model:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 4000, strength: float = 4.0) -> Model:
     """Fit word scores and calibration on at most ``per_class`` texts of each class.
 
-    Takes ``doc_id, text, toxic`` (0 or 1); rows with a null are left out.
+    Takes ``doc_id, text`` and ``doc_id, toxic`` (0 or 1); rows with a null are left out.
+    Only ids meet the labels, so that texts are never shuffled.
     Texts are chosen by the hash of their id; two thirds of them give the word counts,
     the rest the calibration.  A word's odds have a Dirichlet prior of weight
     ``strength`` around the odds of its stem, and a stem's around the corpus.
     Without texts of both classes nothing is found toxic.
     """
-    usable = labelled.where("doc_id is not null and text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    chosen = chosen_by_hash(usable.select("doc_id", "toxic").distinct(), "toxic", per_class)
-    rows = usable.join(F.broadcast(chosen), ["doc_id", "toxic"]).collect()
+    texts = docs.where("text is not null").select("doc_id", "text")
+    labelled = texts.select("doc_id").join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id").distinct()
+    rows = texts.join(F.broadcast(chosen_by_hash(labelled, "toxic", per_class)), "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     by_class = [[_WORD.findall(r["text"].lower()) for r in rows if r["toxic"] == k] for k in (0, 1)]
     if min(map(len, by_class)) < 2:

@@ -85,7 +85,8 @@ def test_toxic_passages_are_found_in_new_texts(spark):
                 words[at] = str(rng.choice(rude))
         return " ".join(words)
     rows = [(k, text(k % 2), k % 2) for k in range(120)]
-    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
     new = [(k, text(k % 2), "x") for k in range(40)] + [(100, None, "x"), (101, "", "x")]
     found = {r["doc_id"]: r for r in toxicity.score(spark.createDataFrame(new, "doc_id long, text string, passages string"), model).collect()}
     assert np.mean([(found[k]["score"] >= 0.5) == (k % 2 == 1) for k in range(40)]) > 0.9
