@@ -81,6 +81,15 @@ _ISO_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-
              r"(Z|[+-][0-9]{2}:?[0-9]{2})?$")
 
 
+def iso_instant(c: str | Column) -> Column:
+    """The instant that ISO timestamp text names, in UTC where it has no offset; NULL for other text."""
+    text = col(c)
+    part = lambda group, default: F.coalesce(F.nullif(F.regexp_extract(text, _ISO_TEXT, group), F.lit("")), F.lit(default))
+    seconds = F.when(F.regexp_extract(text, _ISO_TEXT, 2) == "", ":00").otherwise("")
+    full = F.concat(F.substring(text, 1, 10), part(1, "T00:00"), seconds, part(4, "Z"))
+    return F.when(text.rlike(_ISO_TEXT), F.try_to_timestamp(full))
+
+
 def iso_minute_text(c: str | Column) -> Column:
     """ISO timestamp text as ``YYYY-MM-DD HH:MM`` in its written wall time; other text unchanged.
 

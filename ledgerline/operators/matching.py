@@ -108,6 +108,19 @@ def latest_successful(replies: DataFrame) -> DataFrame:
                          F.col("_r.raw_output").alias("raw_output"))
 
 
+def unanswered_pairs(pairs: DataFrame, replies: DataFrame) -> DataFrame:
+    """Pairs without a successful reply, with their failed attempts and the latest one's time and error."""
+    tried = replies.groupBy("resume_file_id", "jd_id").agg(
+        F.count_distinct("reply_id").alias("_attempts"), F.count("raw_output").alias("_answers"),
+        F.max_by(F.struct("requested_at", "error"), time_order_key("requested_at", "reply_id")).alias("_last"))
+    return (pairs.select("resume_file_id", "jd_id", "file_name", "title")
+            .join(tried, ["resume_file_id", "jd_id"], "left")
+            .where(F.coalesce("_answers", F.lit(0)) == 0)
+            .select("resume_file_id", "jd_id", "file_name", "title",
+                    F.coalesce("_attempts", F.lit(0)).cast("long").alias("attempts"),
+                    F.col("_last.requested_at").alias("last_tried_at"), F.col("_last.error").alias("last_error")))
+
+
 def parsed_scores(replies: DataFrame) -> DataFrame:
     text = F.col("raw_output")
     return replies.select("reply_id", "resume_file_id", "jd_id",

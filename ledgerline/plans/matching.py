@@ -119,6 +119,13 @@ def resume_match_run(spark: SparkSession, base_dir: str, scorer: Callable[[str],
     return write_results(spark, results, f"{out_dir}/results")
 
 
+def match_backlog(spark: SparkSession, base_dir: str,
+                  pdf_extractor: Callable[[bytes], str] | None = None) -> DataFrame:
+    """Worklist for the next scoring run: pairs that no model call has answered yet."""
+    return M.unanswered_pairs(candidate_pairs(spark, base_dir, pdf_extractor),
+                              read_table(spark, base_dir, "llm_replies"))
+
+
 def parse_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.parsed_scores(answered_replies(spark, base_dir))
 

@@ -14,8 +14,8 @@ from ledgerline.session import fresh_dir
 from ledgerline.sources.logs import append_new_rows
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.ticks import (
-    TICK_COLUMNS, append_rejects, append_ticks, passing_ticks, read_tick_table, rejected_ticks,
-    tick_issues, valid_ticks,
+    TICK_COLUMNS, append_rejects, append_ticks, archived_ticks, passing_ticks, read_tick_table,
+    rejected_ticks, tick_issues, valid_ticks,
 )
 
 EXPORT_COLUMNS = ["tick_id", "commodity", "price", "timestamp", "source"]
@@ -131,6 +131,25 @@ def read_tick_csv(spark: SparkSession, path: str, with_commodity: bool = True) -
     return spark.read.options(**CSV_OPTIONS).schema(StructType(fields)).csv(path)
 
 
+def read_price_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a CSV price archive, whose times are text."""
+    return spark.read.options(**CSV_OPTIONS).schema(
+        "tick_id long, commodity string, price double, time string, source string").csv(path)
+
+
+def import_price_archive(spark: SparkSession, lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+    """Append an archive's usable lines to the tick table and the others to a quarantine of their own.
+
+    Importing an archive again adds nothing.  Returns every line with its
+    outcome.  The time of arrival of archived ticks is not known and stays null.
+    """
+    judged = archived_ticks(lines)
+    usable = judged.where("reason is null").withColumn("received_at", F.lit(None).cast("timestamp"))
+    append_ticks(spark, usable, table_dir)
+    append_rejects(spark, judged.where("reason is not null"), quarantine_dir)
+    return judged
+
+
 def quote_payload_ingest(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Parse usable quote payloads into ticks and append them to a quote-tick table by payload_id."""
     table_dir = table_dir or fresh_dir(spark, "quote_ticks")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import norm_code
+from ledgerline.functions.columns import iso_instant, iso_minute_text, norm_code
 from ledgerline.schemas import PRICE_TICKS, TICKS
 from ledgerline.sources.tables import read_if_exists
 
@@ -85,6 +85,19 @@ def rejected_ticks(raw: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def archived_ticks(lines: DataFrame) -> DataFrame:
+    """Lines of a price archive as ticks, with ``reason`` for those that can't be used.
+
+    ``time`` is ISO text.  ``timestamp`` is the instant it names, ``time_text``
+    the date and minute as written.  Repeated lines count once.
+    """
+    code, at = norm_code("commodity"), iso_instant("time")
+    reason = (F.when(code.isNull() | (code == ""), "missing_commodity").when(F.col("price").isNull(), "missing_price")
+              .when(at.isNull(), "bad_timestamp"))
+    return lines.select("tick_id", code.alias("commodity"), "price", at.alias("timestamp"), iso_minute_text("time").alias("time_text"),
+                        F.coalesce("source", F.lit("API")).alias("source"), reason.alias("reason")).distinct()
+
+
 def append_ticks(spark: SparkSession, ticks: DataFrame, path: str) -> None:
     """Append valid ticks to the tick table, partitioned by commodity.
 
