@@ -14,7 +14,7 @@ from ledgerline.llm.staging import staged
 from ledgerline.session import ship_package
 
 #: Shares that are high in junk: signs, capitals and exclamation marks per character, repeated lines and words.
-#: Each has the least distance above the upper quartile at which a document can fail, so that uniform
+#: Each has the least distance above the usual shares at which a document can fail, so that uniform
 #: groups don't reject a document for a single repeated line.
 SHARES = {"symbol_share": 0.05, "capital_share": 0.15, "shout_share": 0.05, "dup_line_share": 0.35, "repeat_share": 0.12}
 #: Words in a window that counts as repeated.
@@ -62,13 +62,15 @@ def measures(docs: DataFrame) -> DataFrame:
 def _fences(found: DataFrame, width: float) -> tuple[DataFrame, DataFrame]:
     """Upper limits of each share, per language and source, and per language.
 
-    A limit lies ``width`` interquartile ranges above the upper quartile, and at least the distance in ``SHARES`` above it.
+    Junk has high shares, so the upper half of a group may be full of it.  The upper quartile is
+    therefore the lower one mirrored at the median.  A limit lies ``width`` times the distance of the
+    two above it, and at least the distance in ``SHARES``.
     """
     sketches = found.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(s).alias(s) for s in SHARES])
 
     def limit(name: str, alias: str) -> F.Column:
-        upper, lower = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.75, 0.25))
-        return (upper + F.greatest(width * (upper - lower), F.lit(SHARES[name]))).alias(alias)
+        median, lower = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.25))
+        return (2 * median - lower + F.greatest(2 * width * (median - lower), F.lit(SHARES[name]))).alias(alias)
 
     merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(s).alias(s) for s in SHARES])
     return (sketches.select(F.col("lang").alias("own_lang"), F.col("source").alias("own_source"), *[limit(s, f"own_{s}") for s in SHARES]),
@@ -81,7 +83,8 @@ def judged(docs: DataFrame, width: float = 6.0) -> DataFrame:
     A document fails outright with fewer than 10 words or more than 20 % of
     them in repeated windows.  Others are kept unless one of ``SHARES`` lies
     above the limits of both its language and source and its language as a
-    whole.  Null languages and sources are groups of their own; a null text
+    whole.  A source's limit counts up to the distance in ``SHARES`` above its
+    language's, so a source that is mostly junk is judged too.  Null languages and sources are groups of their own; a null text
     has no words and fails.  One row comes back for each row that goes in.
     """
     part = lambda n, of: F.when(F.col(of) > 0, F.col(n) / F.col(of)).otherwise(0.0)
@@ -94,6 +97,6 @@ def judged(docs: DataFrame, width: float = 6.0) -> DataFrame:
               .join(overall, found["lang"].eqNullSafe(overall["any_lang"]), "left"))
     above = F.lit(False)
     for s in SHARES:
-        above = above | (F.col(s) > F.greatest(f"own_{s}", f"any_{s}"))
+        above = above | (F.col(s) > F.least(F.greatest(f"own_{s}", f"any_{s}"), F.col(f"any_{s}") + SHARES[s]))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return joined.select(*found.columns, failed.alias("base_failed"), (~failed & ~F.coalesce(above, F.lit(False))).alias("kept"))

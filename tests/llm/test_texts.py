@@ -109,6 +109,14 @@ def test_quality_counts_and_verdicts(spark):
     assert not any(rows[k]["kept"] for k in (30, 31, 32, 34)) and rows[31]["base_failed"] and not rows[30]["base_failed"]
 
 
+def test_sources_full_of_junk_are_judged(spark):
+    plain = [f"word{k}" for k in range(40)]
+    rows = [(source, junk, k) for source, good, bad in (("clean", 60, 0), ("mixed", 20, 10), ("junk", 4, 16)) for junk, n in ((False, good), (True, bad)) for k in range(n)]
+    df = spark.createDataFrame([(i, (" ## " if junk else " ").join([*plain, str(k)]), "en", source) for i, (source, junk, k) in enumerate(rows)],
+                               "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"]: r["kept"] for r in quality.judged(df).collect()} == {i: not junk for i, (_, junk, _) in enumerate(rows)}
+
+
 def test_secrets_are_found_and_hidden(spark):
     # Made-up credentials.
     texts = ["é🎯 Password: 'hunter2x' and token=abc", "AKIA" + "B7" * 8 + " then " + "0123456789abcdef" * 2, None,
