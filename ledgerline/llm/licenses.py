@@ -27,6 +27,9 @@ TEMPLATES = {
             "licensed under the mozilla public license version 2 0"],
 }
 UNKNOWN = "unknown"
+#: Each line that has others below it, with as many of their first words as the longest template has.  A line without words ends it.
+WRAPPED = (r"(?md)^(?=([^\n]*+(?:[^\p{L}\p{N}\n]*+\n?+[^\p{L}\p{N}\n]*+[\p{L}\p{N}]++){0,%d}+))"
+           % max(len(t.split()) for ts in TEMPLATES.values() for t in ts))
 
 
 def _grams(text: str | Column) -> Column:
@@ -73,11 +76,20 @@ def train(docs: DataFrame, others: int = 3000, copies: int = 40) -> Model:
 
 
 def _classified(docs: DataFrame, model: Model) -> DataFrame:
-    """Adds ``found``: each paragraph with an n-gram that speaks for a family, its likeliest family and the templates it resembles."""
+    """Adds ``found``: each paragraph with an n-gram that speaks for a family, its n-grams and its likeliest family.
+
+    Paragraphs are the lines, numbered by ``line``, and, in documents where one of them speaks for a
+    family, also each line ``joined`` with the words below it, for statements that are wrapped.
+    """
     telling = [g for g, w in model.weights.items() if max(w[1:]) > w[0]]
     names = list(model.weights)
     strings = lambda values: F.lit(values) if values else F.expr("cast(array() as array<string>)")
-    grams = F.filter(F.transform(F.split("text", "\n"), _grams), lambda g: F.arrays_overlap(g, strings(telling)))
+
+    def paragraphs(texts: Column, joined: bool) -> Column:
+        numbered = F.transform(texts, lambda t, k: F.struct(k.alias("line"), F.lit(joined).alias("joined"), _grams(t).alias("grams")))
+        return F.filter(numbered, lambda p: F.arrays_overlap(p["grams"], strings(telling)))
+
+    wrapped = F.when(F.size("lines") > 0, paragraphs(F.regexp_extract_all("text", F.lit(WRAPPED), F.lit(1)), True))
     slots = lambda g: F.transform(F.array_intersect(g, strings(names)), lambda x: F.array_position(strings(names), x).cast("int"))
     rows = [F.lit([w[k] for w in model.weights.values()]) for k in range(len(model.families))] if names else []
 
@@ -86,23 +98,26 @@ def _classified(docs: DataFrame, model: Model) -> DataFrame:
 
     def verdict(s: Column) -> Column:
         top = F.array_max(F.slice(s["odds"], 2, len(model.families) - 1))
-        return F.struct(s["grams"].alias("grams"), F.element_at(F.lit(model.families), F.array_position(s["odds"], top).cast("int")).alias("family"),
+        return F.struct(s["line"].alias("line"), s["joined"].alias("joined"), s["grams"].alias("grams"), F.element_at(F.lit(model.families), F.array_position(s["odds"], top).cast("int")).alias("family"),
                         (top / F.aggregate(s["odds"], F.lit(0.0), lambda a, x: a + x)).alias("probability"))
 
     if not names:
-        return docs.withColumn("found", F.expr("cast(array() as array<struct<grams:array<string>,family:string,probability:double>>)"))
-    return (docs.withColumn("grams", grams)
-            .withColumn("scored", F.transform("grams", lambda g: F.struct(g.alias("grams"), likelihoods(slots(g)).alias("odds"))))
-            .withColumn("found", F.transform("scored", verdict)).drop("grams", "scored"))
+        return docs.withColumn("found", F.expr("cast(array() as array<struct<line:int,joined:boolean,grams:array<string>,family:string,probability:double>>)"))
+    return (docs.withColumn("lines", paragraphs(F.split("text", "\n"), False))
+            .withColumn("paragraphs", F.concat("lines", F.coalesce(wrapped, F.slice("lines", 1, 0))))
+            .withColumn("scored", F.transform("paragraphs", lambda p: F.struct(
+                p["line"].alias("line"), p["joined"].alias("joined"), p["grams"].alias("grams"), likelihoods(slots(p["grams"])).alias("odds"))))
+            .withColumn("found", F.transform("scored", verdict)).drop("lines", "paragraphs", "scored"))
 
 
 def find_licenses(docs: DataFrame, model: Model, similarity: float = 0.6) -> DataFrame:
     """Licence families stated in each whole text: ``doc_id`` and ``licenses``, one row per input row.
 
-    ``licenses`` lists, in the order of the paragraphs (lines) that state
-    them, structs of ``family``, ``probability`` and ``similarity``: the share of the
+    ``licenses`` lists, in the order of the lines that state them or in which
+    a wrapped statement begins, structs of ``family``, ``probability`` and ``similarity``: the share of the
     n-grams of the family's closest template that the paragraph has, at least
-    ``similarity``.  Others are unknown and left out.  Null and empty texts state
+    ``similarity``.  Others are unknown and left out.  Wrapped statements of one
+    family that follow each other without an empty line count once.  Null and empty texts state
     none.  Reads ``doc_id`` and ``text`` only.
     """
     spark = docs.sparkSession
@@ -114,8 +129,14 @@ def find_licenses(docs: DataFrame, model: Model, similarity: float = 0.6) -> Dat
         for family, templates in grams.items():
             shares = [F.size(F.array_intersect(s["grams"], F.lit(g))) / float(len(g)) for g in templates]
             near = F.when(s["family"] == family, F.greatest(*shares, F.lit(0.0))).otherwise(near)
-        return F.struct(s["family"].alias("family"), s["probability"].alias("probability"), near.alias("similarity"))
+        return F.struct(s["line"].alias("line"), s["joined"].alias("joined"), s["family"].alias("family"),
+                        s["probability"].alias("probability"), near.alias("similarity"))
 
     found = _classified(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), model)
     likely = F.filter("found", lambda s: s["probability"] >= model.least)
-    return found.select("doc_id", F.filter(F.transform(likely, closest), lambda s: s["similarity"] >= similarity).alias("licenses"))
+    stated = found.select("doc_id", F.filter(F.transform(likely, closest), lambda s: s["similarity"] >= similarity).alias("stated"))
+    # A line joined with those below it repeats what the line itself states, or what begins on the next one.
+    once = F.expr("""filter(stated, s -> not s.joined or not exists(stated, t -> t.family = s.family
+                     and (t.line = s.line + 1 or t.line = s.line and not t.joined)))""")
+    return stated.select("doc_id", F.transform(F.array_sort(once), lambda s: F.struct(
+        s["family"].alias("family"), s["probability"].alias("probability"), s["similarity"].alias("similarity"))).alias("licenses"))

@@ -162,6 +162,16 @@ def test_archives_give_back_the_pages(spark, scratch, segment):
 
 
 def test_broken_framing_and_missing_segments(spark, scratch):
+def test_wrapped_licenses_are_named_once(spark):
+    notice = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+              "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n")
+    texts = [notice, f"Good day\n\n{notice}#\n# Released under the MIT License.\nReleased under the MIT License.\n", "Released under\nthe MIT\nLicense.", "Released under the\n\nfirst moon"]
+    plain = [f"the day was long and {k} of us walked to the river" for k in range(60)]
+    df = documents(spark, texts + plain)
+    rows = {r["doc_id"]: [s["family"] for s in r["licenses"]] for r in licenses.find_licenses(df, licenses.train(df)).collect()}
+    assert {k: v for k, v in rows.items() if v} == {0: ["GPL"], 1: ["GPL", "MIT", "MIT"], 2: ["MIT"]}
+
+
     assert warc.dechunked(b"3\r\nabc\r\n0\r\n\r\n") == b"abc"
     assert warc.dechunked(b"9\r\nabc\r\n0\r\n\r\n") is None and warc.dechunked(b"zz\r\n") is None
     lost = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <a>\r\nWARC-Segment-Number: 1\r\nContent-Length: 3\r\n\r\nabc"
