@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +17,31 @@ from ledgerline.llm.staging import staged
 from ledgerline.sources.tables import table_path
 
 
+def _with_places(docs: DataFrame) -> DataFrame:
+    """Adds ``row_file`` and ``row_at``, which tell rows apart whose ids are null or repeated.
+
+    They are a row's place in its file, the same each time it is read; rows that come from no file are stored first.
+    """
+    place = [F.xxhash64("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_at")]
+    try:
+        return docs.select("*", *place)
+    except AnalysisException:
+        return staged(docs, "corpus-rows").select("*", *place)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    kept = quality.judged(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    rows = _with_places(docs)
+    kept = quality.judged(rows.withColumn("doc_id", F.struct("row_file", "row_at"))).where("kept").select("doc_id.*")
+    return rows.join(kept, ["row_file", "row_at"], "left_semi").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    first = near_duplicates.near_duplicates(docs).where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """Keeps one row of each group of near-duplicates, the one with the smallest id; null ids come last."""
+    rows = _with_places(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_file", "row_at")
+    first = near_duplicates.near_duplicates(rows.select(key.alias("doc_id"), "text")).where("doc_id = component_id")
+    return rows.join(first.select("doc_id.row_file", "doc_id.row_at"), ["row_file", "row_at"], "left_semi").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from ledgerline.llm.hashing import window_hashes, word_hashes
 from ledgerline.llm.staging import connected_components, least_linked, staged
@@ -94,9 +95,10 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     graded = (texts.groupBy("block").applyInArrow(
                   count_in_block, "block long, fragment long, hashes binary, counts binary")
               .groupBy("fragment").applyInArrow(grade_fragment, "block long, fragment long, grades binary"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    columns = StructType([docs.schema["doc_id"], StructField("n_shingles", LongType()), StructField("set_key", BinaryType()),
+                          StructField("shared", ArrayType(LongType()))])
     return texts.groupBy("block").cogroup(graded.groupBy("block")).applyInArrow(
-        shared_in_block, f"doc_id {kind}, n_shingles long, set_key binary, shared array<long>")
+        shared_in_block, columns)
 
 
 def _links(percent: int):
