@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -158,17 +158,24 @@ def category_score_table(results: DataFrame, categories: list[str]) -> DataFrame
         F.map_filter("scores", lambda k, _: ~k.isin(*categories)).alias("other_scores"))
 
 
-def match_results(chosen: DataFrame, files: DataFrame, postings: DataFrame) -> DataFrame:
-    """Parsed results of chosen replies, named by file and posting (pairs missing either are dropped)."""
+def match_results(chosen: DataFrame, files: DataFrame, postings: DataFrame, *others: str) -> DataFrame:
+    """Parsed results of chosen replies, named by file and posting (pairs missing either are dropped).
+
+    A null reply has null parsed fields.  ``others`` are columns of ``chosen`` to keep.
+    """
     text = F.col("raw_output")
+
+    def parsed(value: Column, name: str) -> Column:
+        return F.when(text.isNotNull(), value).alias(name)
+
     names = files.select(F.col("file_id").alias("resume_file_id"),
                          F.col("file_name").alias("resume"))
     titles = postings.select("jd_id", F.col("title").alias("job_description"))
     return (chosen.join(names, "resume_file_id").join(titles, "jd_id").select(
         "resume_file_id", "jd_id", "resume", "job_description",
-        R.match_score(text).alias("match_score"), R.resume_score(text).alias("resume_score"),
-        R.summary(text).alias("summary"), R.strengths(text).alias("strengths"),
-        R.weaknesses(text).alias("weaknesses"), R.verdict(text).alias("verdict"), "raw_output"))
+        parsed(R.match_score(text), "match_score"), parsed(R.resume_score(text), "resume_score"),
+        parsed(R.summary(text), "summary"), parsed(R.strengths(text), "strengths"),
+        parsed(R.weaknesses(text), "weaknesses"), parsed(R.verdict(text), "verdict"), "raw_output", *others))
 
 
 def rank_order():

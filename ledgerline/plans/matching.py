@@ -21,6 +21,7 @@ MATCH_RESULTS = StructType([
     StructField("weaknesses", StringType()), StructField("verdict", StringType()),
     StructField("raw_output", StringType()),
 ])
+RUN_RESULTS = StructType([*MATCH_RESULTS, StructField("error", StringType())])
 
 
 def replies_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,10 +74,10 @@ def score_pairs(spark: SparkSession, base_dir: str, scorer: Callable[[str], str]
     return spark.read.schema(M.SCORED).parquet(out_dir)
 
 
-def write_results(spark: SparkSession, results: DataFrame, out_dir: str) -> DataFrame:
+def write_results(spark: SparkSession, results: DataFrame, out_dir: str, schema: StructType = MATCH_RESULTS) -> DataFrame:
     """Overwrite ``out_dir`` with results as JSON lines and read them back."""
-    results.select(*M.RESULT_COLUMNS).write.mode("overwrite").option("encoding", "UTF-8").json(out_dir)
-    return spark.read.schema(MATCH_RESULTS).json(out_dir)
+    results.select(*schema.fieldNames()).write.mode("overwrite").option("encoding", "UTF-8").json(out_dir)
+    return spark.read.schema(schema).json(out_dir)
 
 
 def read_results(spark: SparkSession, path: str, json_array: bool = False) -> DataFrame:
@@ -110,13 +111,13 @@ def resume_match_run(spark: SparkSession, base_dir: str, scorer: Callable[[str],
     """Whole matching job: files and postings -> texts -> pairs -> prompts -> replies -> results JSON.
 
     Replies are stored before parsing, so parsing again never calls the model again.
+    Every scored pair has a result; one without a reply has its ``error`` and no parsed fields.
     """
     out_dir = out_dir or fresh_dir(spark, "match_run")
     scored = score_pairs(spark, base_dir, scorer, f"{out_dir}/replies", partitions, pdf_extractor)
-    chosen = scored.where(F.col("raw_output").isNotNull())
-    results = M.match_results(chosen, read_table(spark, base_dir, "resume_files"),
-                              read_table(spark, base_dir, "job_postings"))
-    return write_results(spark, results, f"{out_dir}/results")
+    results = M.match_results(scored, read_table(spark, base_dir, "resume_files"),
+                              read_table(spark, base_dir, "job_postings"), "error")
+    return write_results(spark, results, f"{out_dir}/results", RUN_RESULTS)
 
 
 def match_backlog(spark: SparkSession, base_dir: str,

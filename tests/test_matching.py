@@ -124,6 +124,21 @@ def test_score_pairs_with_scorer(spark, sf0001, scratch):
     assert all((r.raw_output is None) != (r.error is None) for r in stored)
 
 
+def test_run_keeps_pairs_without_a_reply(spark, sf001, scratch):
+    def scorer(prompt):
+        if len(prompt) % 2:
+            raise RuntimeError("no answer")
+        return "🎯 Match Score: 70"
+
+    for given in (scorer, None):
+        rows = P.resume_match_run(spark, sf001, given, f"{scratch}/{given is None}").collect()
+        assert len(rows) == P.candidate_pairs(spark, sf001).count()
+        failed = [r for r in rows if r.raw_output is None]
+        assert 0 < len(failed) < len(rows)
+        assert all(r.error and r.resume and r.match_score is None and r.verdict is None for r in failed)
+        assert all(r.error is None and r.match_score is not None for r in rows if r.raw_output is not None)
+
+
 def test_results_round_trip_and_ranks(spark, sf001, scratch):
     written = P.match_results_from_replies(spark, sf001, scratch + "/json")
     direct = P.match_results(spark, sf001)
