@@ -12,13 +12,19 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[
 VALUE = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: Strings that may be encoded: one alphabet, with a digit and a letter.
+#: Strings that may be encoded: one alphabet, with a letter, and with a digit or in capitals that no word has.
 ENCODED = r"[A-Za-z0-9+/_-]{16,}"
+UNLIKE_WORDS = "[0-9]|[a-z][A-Z]|^[A-Z]+$"
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
+#: How common each letter from a to z is in words, from 1 to 9.
+COMMON = "84669456812758851888643132"
 #: Encodings by what their strings look like, the narrowest first, with their alphabets in order.
+#: Those without a digit are apart, so that long words are only compared with their like.
 ENCODINGS = {
     "hex": ("^([0-9a-f]+|[0-9A-F]+)$", DIGITS + "abcdef"),
+    "capitals": ("^[A-Z]+$", LOWER),
+    "letters": ("^[^0-9]+$", LOWER.upper() + LOWER + "+/"),
     "base32": ("^[A-Z2-7]+$", LOWER + "234567"),
     "base36": ("^([0-9a-z]+|[0-9A-Z]+)$", DIGITS + LOWER),
     "base64": ("^.*$", LOWER.upper() + LOWER + DIGITS + "+/"),
@@ -46,6 +52,7 @@ def _randomness(tokens: DataFrame) -> DataFrame:
 
     ``p`` is the least of three tests, times three: chi-squared uniformity over
     the alphabet, runs of its lower and upper half, and the correlation of neighbours.
+    Strings without a digit have a fourth: words have more common letters, and fewer capitals among small ones.
     """
     encoding = F.lit(None)
     for name, (form, _) in reversed(ENCODINGS.items()):
@@ -53,10 +60,17 @@ def _randomness(tokens: DataFrame) -> DataFrame:
     alphabet = F.lit("")
     for name, (_, letters) in ENCODINGS.items():
         alphabet = F.when(F.col("encoding") == name, letters).otherwise(alphabet)
-    plain = F.when(F.col("encoding") == "base64", F.translate("found", "-_", "+/")).otherwise(F.lower("found"))
+    plain = F.when(F.col("encoding").isin("base64", "letters"), F.translate("found", "-_", "+/")).otherwise(F.lower("found"))
     values = F.expr("transform(filter(split(plain, ''), c -> c != ''), c -> cast(locate(c, alphabet) - 1 as double))")
     squares = F.expr("aggregate(sequence(0, k - 1), 0D, (a, i) -> a + power(size(filter(v, x -> x = i)), 2))")
     pairs = F.expr("zip_with(slice(v, 1, size(v) - 1), slice(v, 2, size(v) - 1), (a, b) -> named_struct('a', a, 'b', b))")
+    rates = [int(c) for c in COMMON]
+    mean = sum(rates) / 26
+    spread = (sum(r * r for r in rates) / 26 - mean * mean) ** 0.5
+    common = F.expr(f"aggregate(filter(split(translate(lower(found), '{LOWER}+/_-', '{COMMON}'), ''), c -> c != ''), 0D, (a, c) -> a + cast(c as int))")
+    wordless = F.col("encoding").isin("capitals", "letters")
+    least = lambda *more: F.least(F.lit(1.0), (3 + len(more)) * F.least(
+        _tail(F.greatest("z_uniform", F.lit(0.0))), _tail(F.col("z_runs")), _tail(F.col("z_serial")), *more))
     return (
         tokens.withColumn("encoding", encoding).withColumn("alphabet", alphabet).withColumn("plain", plain)
         .withColumn("k", F.length("alphabet")).withColumn("v", values).withColumn("n", F.size("v").cast("double"))
@@ -71,8 +85,11 @@ def _randomness(tokens: DataFrame) -> DataFrame:
             "coalesce(try_divide(runs - 1 - mixed / n, sqrt(greatest(mixed * (mixed - n), 0) / (n * n * (n - 1)))), 9D)"))
         .withColumn("z_serial", F.expr(
             "coalesce(try_divide(aggregate(pairs, 0D, (a, x) -> a + (x.a - mean) * (x.b - mean)), spread) * sqrt(n), 9D)"))
-        .withColumn("p", F.least(F.lit(1.0), 3 * F.least(
-            _tail(F.greatest("z_uniform", F.lit(0.0))), _tail(F.col("z_runs")), _tail(F.col("z_serial"))))))
+        .withColumn("letters", F.length(F.regexp_replace("found", "[^A-Za-z]", "")))
+        .withColumn("z_common", (common - mean * F.col("letters")) / (spread * F.sqrt("letters")))
+        .withColumn("z_small", (F.col("letters") - 2 * F.length(F.regexp_replace("found", "[^A-Z]", ""))) / F.sqrt("letters"))
+        .withColumn("z_words", F.when(F.col("encoding") == "capitals", F.col("z_common")).otherwise((F.col("z_common") + F.col("z_small")) / 2 ** 0.5))
+        .withColumn("p", F.when(wordless, least(_tail(F.greatest("z_words", F.lit(0.0))) / 2)).otherwise(least())))
 
 
 def find_secrets(docs: DataFrame, false_discoveries: float = 0.05) -> DataFrame:
@@ -81,8 +98,9 @@ def find_secrets(docs: DataFrame, false_discoveries: float = 0.05) -> DataFrame:
     ``secrets`` lists structs of ``start``, ``end`` (code points, the end
     excluded), ``rank`` and ``kind``, by start and rank: ``assign`` (a
     credential's name and value), ``access`` (an access key id), ``hex`` (24 or
-    more hexadecimal digits) and ``random``, strings with letters and
-    digits that are in none of the others and pass the randomness tests.
+    more hexadecimal digits) and ``random``, strings that are in none of the
+    others and pass the randomness tests.  These have letters and digits, or
+    letters that are all capitals or have one after a small letter; others without a digit are taken as words.
 
     Strings are tested against others of their encoding and length: within
     each such class, those found irregular contain a share of at most ``false_discoveries``
@@ -91,7 +109,7 @@ def find_secrets(docs: DataFrame, false_discoveries: float = 0.05) -> DataFrame:
     as_spans = lambda rank, kind, spans: F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), (s["start"] + F.length(s["found"])).alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind")))
     assign = F.filter(_spans(ASSIGN), lambda s: F.length(F.regexp_extract(s["found"], VALUE, 1)) >= 6)
-    encoded = F.filter(_spans(ENCODED), lambda s: s["found"].rlike("[0-9]") & s["found"].rlike("[A-Za-z]"))
+    encoded = F.filter(_spans(ENCODED), lambda s: s["found"].rlike(UNLIKE_WORDS) & s["found"].rlike("[A-Za-z]"))
     scanned = staged(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .select("doc_id", F.monotonically_increasing_id().alias("row"),
@@ -103,7 +121,7 @@ def find_secrets(docs: DataFrame, false_discoveries: float = 0.05) -> DataFrame:
               .select("row", "t.start", "end", "t.found"))
     tested = staged(_randomness(tokens).select(
         "row", "start", "end", "encoding", F.floor(F.log2("n") * 2).alias("band"),
-        F.ceil(10 * F.log10("p")).alias("step")), "tested-strings")
+        F.ceil(10 * F.log10(F.greatest("p", F.lit(1e-300)))).alias("step")), "tested-strings")
     # Benjamini-Hochberg on counts per tenth of a decade: the largest p up to which
     # (strings tested) * p / (strings with as small a p) stays within the rate.
     steps = tested.groupBy("encoding", "band", "step").agg(F.count("*").alias("n"))

@@ -128,6 +128,20 @@ def test_secrets_are_found_and_hidden(spark):
     assert hidden[0] == "é🎯 [secret]' and token=abc" and hidden[1] == "[secret] then [secret]" and hidden[2] is None and hidden[5] == texts[5]
 
 
+def test_random_strings_without_a_digit_are_told_from_words(spark):
+    # Made-up credentials.
+    rng = np.random.default_rng(11)
+    capitals = [chr(c) for c in range(65, 91)]
+    keys = ["".join(rng.choice(letters, n)) for n in (16, 20, 24, 40) * 25 for letters in (capitals, capitals + [c.lower() for c in capitals])]
+    words = ["InternationalBusinessMachines", "gettingStartedWithSession", "CONSTITUTIONALISATION", "ACKNOWLEDGEMENTS", "RESPONSIBILITIES",
+             "getElementsByTagName", "JavaScriptObjectNotation", "UNCHARACTERISTICALLY", "myCompany/someProject", "StackOverflowError",
+             "internationalisation", "Rechtsschutzversicherung"]
+    rows = secret_scan.find_secrets(documents(spark, [f"a {t} b" for t in keys + words])).collect()
+    found = {r["doc_id"] for r in rows if [s["kind"] for s in r["secrets"]] == ["random"]}
+    assert len([k for k in found if k < len(keys)]) >= 0.95 * len(keys)
+    assert len([k for k in found if k >= len(keys)]) <= 0.1 * len(words)
+
+
 def test_mixing_reaches_the_target_weights(spark):
     rows = [(k, "t", "a" if k % 4 else None) for k in range(8000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -148,6 +162,16 @@ def test_licenses_are_named(spark):
     assert {k: v for k, v in rows.items() if v} == {1: ["MIT"], 2: ["CC"]} and len(rows) == len(lines + plain)
 
 
+def test_wrapped_licenses_are_named_once(spark):
+    notice = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+              "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n")
+    texts = [notice, f"Good day\n\n{notice}#\n# Released under the MIT License.\nReleased under the MIT License.\n", "Released under\nthe MIT\nLicense.", "Released under the\n\nfirst moon"]
+    plain = [f"the day was long and {k} of us walked to the river" for k in range(60)]
+    df = documents(spark, texts + plain)
+    rows = {r["doc_id"]: [s["family"] for s in r["licenses"]] for r in licenses.find_licenses(df, licenses.train(df)).collect()}
+    assert {k: v for k, v in rows.items() if v} == {0: ["GPL"], 1: ["GPL", "MIT", "MIT"], 2: ["MIT"]}
+
+
 @pytest.mark.parametrize("segment", [100, 1 << 20])
 def test_archives_give_back_the_pages(spark, scratch, segment):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 90
@@ -162,16 +186,6 @@ def test_archives_give_back_the_pages(spark, scratch, segment):
 
 
 def test_broken_framing_and_missing_segments(spark, scratch):
-def test_wrapped_licenses_are_named_once(spark):
-    notice = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
-              "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n")
-    texts = [notice, f"Good day\n\n{notice}#\n# Released under the MIT License.\nReleased under the MIT License.\n", "Released under\nthe MIT\nLicense.", "Released under the\n\nfirst moon"]
-    plain = [f"the day was long and {k} of us walked to the river" for k in range(60)]
-    df = documents(spark, texts + plain)
-    rows = {r["doc_id"]: [s["family"] for s in r["licenses"]] for r in licenses.find_licenses(df, licenses.train(df)).collect()}
-    assert {k: v for k, v in rows.items() if v} == {0: ["GPL"], 1: ["GPL", "MIT", "MIT"], 2: ["MIT"]}
-
-
     assert warc.dechunked(b"3\r\nabc\r\n0\r\n\r\n") == b"abc"
     assert warc.dechunked(b"9\r\nabc\r\n0\r\n\r\n") is None and warc.dechunked(b"zz\r\n") is None
     lost = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <a>\r\nWARC-Segment-Number: 1\r\nContent-Length: 3\r\n\r\nabc"
