@@ -1,9 +1,8 @@
-"""Near-duplicate documents: an exact Jaccard join on word shingles by vertical partitioning.
+"""Near-duplicate documents: an exact Jaccard join on word shingles.
 
-The shingles of the corpus have one global order, from rare to frequent.  It is
-cut into fragments twice: hash ranges in which the documents of each shingle
-are counted, and runs of the order in which the partial overlaps of a group of
-candidates are counted and then summed per pair.
+The documents of each shingle are counted in hash ranges, which gives the
+shingles one global order, from rare to frequent.  Texts that share one of their
+rarest are candidates; groups of them are compared whole, block by block.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from ledgerline.session import ship_package
 
 #: Candidates compared in one task are two blocks of about this many texts.
 BLOCK = 256
-#: Shingles of the global order whose overlaps are counted at once.
+#: Shingles, in the order of their hashes, whose overlaps are counted at once.
 RUN = 2048
 
 
