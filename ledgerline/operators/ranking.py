@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """``df`` with a column ``name`` numbering rows 1, 2, ... in ``order`` (which must be total)."""
+def global_positions(df: DataFrame, order: list[Column], name: str = "position", kind: str = "int") -> DataFrame:
+    """``df`` with a column ``name`` of type ``kind`` numbering rows 1, 2, ... in ``order`` (which must be total)."""
     spark = df.sparkSession
     from ledgerline.session import work_root
     work_root(spark)
@@ -29,4 +29,4 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     # One row per partition: small by construction.
     positioned = staged.join(F.broadcast(offsets), "_part")
     pos = F.col("_mono") - F.col("_first") + F.col("_before") + 1
-    return positioned.select(*df.columns, pos.cast("int").alias(name))
+    return positioned.select(*df.columns, pos.cast(kind).alias(name))
