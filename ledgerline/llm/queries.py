@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_pair, language_id, licenses, mixing, near_duplicates, quality, secret_scan, toxicity, vector_duplicates, warc
+from ledgerline.llm import (
+    byte_pair, filter_audit, language_id, licenses, mixing, near_duplicates, quality, resampling, secret_scan, top_matches, toxicity,
+    vector_duplicates, warc,
+)
 from ledgerline.session import fresh_dir
 from ledgerline.sources.tables import table_path
 
@@ -95,3 +98,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return byte_pair.decode(tokens, vocabulary).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes, in every order of them, per language."""
+    return filter_audit.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def matching_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    return top_matches.top_matches(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the wording of the benchmark texts."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
