@@ -1,4 +1,4 @@
-"""Forecasting jobs: training features, carried-forward and trend forecasts, and their backtest."""
+"""Forecasting jobs: training features, carried-forward and trend forecasts with error bands, and their backtest."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import utc_date
 from ledgerline.operators import features as FE
 from ledgerline.operators import forecast as FC
-from ledgerline.sources.tables import read_table
+from ledgerline.operators.prices import newest_per_commodity
+from ledgerline.sources.tables import read_table, stored
 from ledgerline.sources.ticks import passing_ticks, tick_issues, valid_ticks
 
 _TICK_COLUMNS = ["tick_id", "commodity", "price", "timestamp"]
@@ -77,6 +78,36 @@ def trend_forecast(spark: SparkSession, base_dir: str, as_of: dt.date | None = N
     return FC.trend(tick_issues(ticks_of(spark, base_dir)).where("issue is null"), day, horizon, lookback)
 
 
+def forecast_bands(spark: SparkSession, base_dir: str, as_of: dt.date | None = None, horizon: int = 7,
+                   lookback: int = FC.LOOKBACK_DAYS, level: float = 0.8) -> DataFrame:
+    """The trend forecast with a range for every price, and how often such ranges held earlier prices."""
+    day = F.lit(as_of or default_as_of(spark, base_dir)).cast("date")
+    clean = tick_issues(ticks_of(spark, base_dir)).where("issue is null")
+    daily = stored(FC.daily_prices(clean, day), "daily_prices")
+    return FC.bands(FC.trend_of_days(daily, day, horizon, lookback), FC.trend_errors(daily, horizon, lookback), level)
+
+
+def price_chart(spark: SparkSession, base_dir: str, days: int = 7, rows_per_day: int = 24, as_of: dt.date | None = None,
+                horizon: int = 7, level: float = 0.8) -> DataFrame:
+    """Each commodity's recent ticks and its forecast with a range, on one time axis.
+
+    Commodities with too short a history for a trend carry their last price forward, without a range.
+    """
+    as_of = as_of or default_as_of(spark, base_dir)
+    raw = passing_ticks(read_table(spark, base_dir, "price_ticks")).select(*_TICK_COLUMNS)
+    trend = forecast_bands(spark, base_dir, as_of, horizon, level=level)
+    none = F.lit(None).cast("double")
+    carried = (carried_forward_forecast(spark, base_dir, as_of, horizon).join(trend, ["commodity", "step"], "left_anti")
+               .select("commodity", "step", "date", "predicted_price", none.alias("lower_price"), none.alias("upper_price")))
+    return FC.price_chart(newest_per_commodity(raw, days * rows_per_day), trend.select(*carried.columns).union(carried))
+
+
+def history_with_forecast(spark: SparkSession, base_dir: str, days: int = 7, rows_per_day: int = 24,
+                          as_of: dt.date | None = None, horizon: int = 7) -> DataFrame:
+    """Recent and forecast prices on one time axis, for charts without ranges."""
+    return price_chart(spark, base_dir, days, rows_per_day, as_of, horizon).drop("lower_price", "upper_price")
+
+
 def forecast_backtest(spark: SparkSession, base_dir: str, horizon: int = 7) -> DataFrame:
     """Errors of the carried-forward and the trend forecast against later closes, per commodity and step."""
     return FC.backtest(ticks_of(spark, base_dir), horizon)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from ledgerline.schemas import RAW_TABLES
+from ledgerline.session import fresh_dir
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -29,6 +30,13 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, so that several uses compute it once."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_ticks(spark: SparkSession, path: str, fmt: str = "parquet",
                options: dict | None = None) -> DataFrame:
     """Raw ticks from Parquet, CSV (with header) or JSON lines, always with the tick schema.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import features as FE
 from ledgerline.operators import forecast as FC
 from ledgerline.plans import forecast as P
+from ledgerline.plans import prices
 from ledgerline.sources.ticks import valid_ticks
 from tests.helpers import raw_ticks
 from tests.oracle import check_against_sql
@@ -82,6 +83,77 @@ def test_backtest_uses_earlier_ticks_only(spark):
         assert got[step].model_rmse == pytest.approx(np.sqrt(np.square(model).mean()))
 
 
+def expected_bands(prices, horizon, lookback, level):
+    """Bands by their definition, from {day: price} with days counted from the forecast's date."""
+    def line(origin):
+        xs = [d for d in prices if origin - lookback < d <= origin]
+        if len(xs) < 2:
+            return None
+        slope, start = np.polyfit(xs, [prices[d] for d in xs], 1)
+        return lambda day: start + slope * day
+
+    out = {}
+    for step in range(1, horizon + 1):
+        errors = {}
+        for origin in range(min(prices), 0):
+            forecast = line(origin)
+            if forecast and origin + step in prices:
+                errors[origin + step] = prices[origin + step] - forecast(origin + step)
+        quantiles = lambda known: np.quantile(known, [(1 - level) / 2, (1 + level) / 2]) if known else None
+        held = []
+        for day, error in errors.items():
+            known = quantiles([e for d, e in errors.items() if d <= day - step])
+            if known is not None:
+                held.append(known[0] - 1e-6 * abs(prices[day]) <= error <= known[1] + 1e-6 * abs(prices[day]))
+        if (forecast := line(0)):
+            low, high = quantiles(list(errors.values())) if errors else (None, None)
+            price = forecast(step)
+            out[step] = (price, price + low if errors else None, price + high if errors else None, len(errors), np.mean(held) if held else None)
+    return out
+
+
+def test_bands_match_their_definition(spark):
+    rng = np.random.default_rng(7)
+    histories = {"WALK": {d: 100 + float(x) for d, x in zip(range(-79, 1), rng.normal(size=80).cumsum())},
+                 "GAPS": {d: float(rng.uniform(5, 9)) for d in range(-60, 1) if rng.random() < 0.3},
+                 "ENDED": {d: 50.0 + d for d in range(-40, -30)}, "NEW": {-1: 3.0, 0: 4.0}, "ONCE": {-2: 3.0}, "FLAT": {d: 0.1 for d in range(-20, 1)}}
+    end = dt.datetime(2024, 3, 1)
+    rows = [(k, c, p, str(end + dt.timedelta(days=d, hours=k % 24))[:16], None)
+            for k, (c, d, p) in enumerate((c, d, p) for c, h in histories.items() for d, p in h.items())]
+    # A later tick must not matter.
+    ticks = valid_ticks(raw_ticks(spark, [*rows, (9999, "WALK", 500.0, "2024-03-02 00:00", None)]))
+    day = F.lit("2024-03-01").cast("date")
+    got = FC.bands(FC.trend(ticks, day, 3, 20), FC.trend_errors(FC.daily_prices(ticks, day), 3, 20)).collect()
+    want = {(c, s): v for c, h in histories.items() for s, v in expected_bands(h, 3, 20, 0.8).items()}
+    assert {(r.commodity, r.step) for r in got} == set(want) and len(want) == 12
+    for r in got:
+        for a, b in zip((r.predicted_price, r.lower_price, r.upper_price, r.tested, r.coverage), want[r.commodity, r.step]):
+            assert a == b or a == pytest.approx(b, abs=1e-9), (r, want[r.commodity, r.step])
+
+
+def test_bands_hold_the_stated_share_of_later_prices(spark):
+    rng = np.random.default_rng(1)  # prices that scatter alike around a slow rise
+    rows = [(1000 * c + d, f"C{c}", 100 + 0.05 * d + float(x), str(dt.datetime(2024, 1, 1) + dt.timedelta(days=d))[:16], None)
+            for c in range(8) for d, x in enumerate(rng.normal(size=300))]
+    ticks, day = valid_ticks(raw_ticks(spark, rows)), F.lit("2024-10-26").cast("date")
+    for level in (0.5, 0.9):
+        shares = [r.coverage for r in FC.bands(FC.trend(ticks, day, 2), FC.trend_errors(FC.daily_prices(ticks, day), 2), level).collect()]
+        assert len(shares) == 16 and abs(np.mean(shares) - level) < 0.07
+
+
+def test_chart_joins_recent_prices_and_forecasts(spark, sf0001):
+    chart = P.price_chart(spark, sf0001, days=1, rows_per_day=5, horizon=3)
+    rows = chart.collect()
+    actual, ahead = ([r for r in rows if r.kind == k] for k in ("actual", "forecast"))
+    newest = {(r.commodity, r.tick_id, r.price) for r in prices.price_history(spark, sf0001, 5).collect()}
+    assert {(r.commodity, r.ref, r.price) for r in actual} == newest and len(newest) == len(actual)
+    assert len(ahead) == 3 * len({r.commodity for r in actual}) == len({(r.commodity, r.ref) for r in ahead})
+    last = P.default_as_of(spark, sf0001)
+    assert {(r.ref, r.time.date()) for r in ahead} == {(k, last + dt.timedelta(days=k)) for k in (1, 2, 3)}
+    assert all(r.lower_price <= r.upper_price for r in ahead if r.lower_price is not None)
+    assert P.history_with_forecast(spark, sf0001, 1, 5, horizon=3).columns == ["commodity", "kind", "ref", "time", "price"]
+
+
 def test_scaling_inverts(spark, sf0001):
     scaled = P.scaled_training_rows(spark, sf0001)
     back = scaled.select("price", FE.inverse_scale(F.col("scaled"), F.col("price_min"),
