@@ -103,7 +103,7 @@ def log_prices(spark: SparkSession, base_dir: str, as_of: AsOf = None,
     ticks = passing_of(spark, base_dir)
     latest = latest_ticks(ticks.where(F.col("timestamp") <= when))
     rows = latest.select("commodity", "price", when.alias("logged_at"))
-    append_new_rows(spark, rows, log_dir, ["commodity", "logged_at"])
+    append_new_rows(spark, rows, log_dir, ["commodity", "logged_at"], "logged_at")
     return spark.read.parquet(log_dir).select("commodity", "price", "logged_at")
 
 
@@ -154,7 +154,7 @@ def quote_payload_ingest(spark: SparkSession, base_dir: str, table_dir: str | No
     """Parse usable quote payloads into ticks and append them to a quote-tick table by payload_id."""
     table_dir = table_dir or fresh_dir(spark, "quote_ticks")
     rows = Q.quote_ticks(read_table(spark, base_dir, "quote_payloads"))
-    append_new_rows(spark, rows, table_dir, ["payload_id"])
+    append_new_rows(spark, rows, table_dir, ["payload_id"], "payload_id")
     return spark.read.schema(QUOTE_TICKS).parquet(table_dir).select(*Q.QUOTE_TICK_COLUMNS)
 
 

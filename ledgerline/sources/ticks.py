@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import iso_instant, iso_minute_text, norm_code
 from ledgerline.schemas import PRICE_TICKS, TICKS
-from ledgerline.sources.tables import read_if_exists
+from ledgerline.sources.logs import append_new_rows
 
 TICK_COLUMNS = ["tick_id", "commodity", "price", "timestamp", "source", "received_at"]
 RAW_TICK_COLUMNS = [f.name for f in PRICE_TICKS.fields]
@@ -99,34 +99,13 @@ def archived_ticks(lines: DataFrame) -> DataFrame:
 
 
 def append_ticks(spark: SparkSession, ticks: DataFrame, path: str) -> None:
-    """Append valid ticks to the tick table, partitioned by commodity.
-
-    Ids already stored are skipped, so re-running a load adds nothing.  A copy
-    of a tick carries the same commodity and timestamp, so only the partitions
-    of the commodities being loaded, and within them only the row groups whose
-    timestamps overlap the load, are read for that check.
-    """
-    stored = read_if_exists(spark, path, TICKS)
-    new = ticks.select(*TICK_COLUMNS)
-    if stored is not None:
-        span = new.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-        if span["lo"] is None:
-            return
-        touched = new.select("commodity").distinct()
-        known = (stored.where(F.col("timestamp").between(span["lo"], span["hi"]))
-                 .join(touched, "commodity", "left_semi").select("tick_id"))
-        new = new.join(known, "tick_id", "left_anti")
-    # Rebalancing lets adaptive execution group small commodities into one task
-    # and split a dominant one over several before the per-commodity write.
-    new.hint("rebalance", "commodity").write.mode("append").partitionBy("commodity").parquet(path)
+    """Append valid ticks to the tick table, partitioned by commodity; ids already stored are skipped."""
+    append_new_rows(spark, ticks.select(*TICK_COLUMNS), path, ["tick_id"], "tick_id", ["commodity"], TICKS)
 
 
 def append_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
     """Append rejected rows to the quarantine, skipping ids already there."""
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        rejects = rejects.join(stored.select("tick_id"), "tick_id", "left_anti")
-    rejects.write.mode("append").parquet(path)
+    append_new_rows(spark, rejects, path, ["tick_id"], "tick_id")
 
 
 def read_tick_table(spark: SparkSession, path: str) -> DataFrame:
