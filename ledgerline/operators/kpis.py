@@ -36,6 +36,11 @@ PERIOD_KEYS = {
 }
 
 
+def mean_price() -> Column:
+    """The mean, which a rounding error would else put outside the range of equal prices."""
+    return F.greatest(F.least(F.avg("price"), F.max("price")), F.min("price"))
+
+
 def period_key_columns(kind: str, ts: str = "timestamp") -> list[Column]:
     """Grouping columns of a period table: UTC date, ISO week-year and week, or year and month."""
     day = utc_date(ts)
@@ -57,7 +62,7 @@ def period_kpis(ticks: DataFrame, kind: str) -> DataFrame:
     staged = ticks.select("commodity", *period_key_columns(kind), "price",
                           order.alias("_order"))
     out = (staged.groupBy("commodity", *keys).agg(
-        F.avg("price").alias(f"avg_{prefix}_price"),
+        mean_price().alias(f"avg_{prefix}_price"),
         F.min("price").alias(f"{prefix}_low"),
         F.max("price").alias(f"{prefix}_high"),
         F.count(F.lit(1)).alias(f"{prefix}_observations"),
@@ -84,7 +89,7 @@ def intraday_bars(ticks: DataFrame, grain: str = "hour") -> DataFrame:
                         "price", time_order_key("timestamp", "tick_id").alias("_order"))
     return rows.groupBy("commodity", "bar_start").agg(
         F.min_by("price", "_order").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
-        F.max_by("price", "_order").alias("close"), F.avg("price").alias("avg_price"),
+        F.max_by("price", "_order").alias("close"), mean_price().alias("avg_price"),
         F.stddev_samp("price").alias("volatility"), F.count("*").alias("ticks"))
 
 
@@ -123,7 +128,7 @@ def monthly_kpis(ticks: DataFrame) -> DataFrame:
 def overall_kpis(ticks: DataFrame) -> DataFrame:
     """Whole-history statistics per commodity."""
     agg = ticks.groupBy("commodity").agg(
-        F.avg("price").alias("overall_avg_price"),
+        mean_price().alias("overall_avg_price"),
         F.max("price").alias("all_time_high"),
         F.min("price").alias("all_time_low"),
         F.count(F.lit(1)).alias("total_observations"),

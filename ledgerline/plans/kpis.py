@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import norm_code
+from ledgerline.functions.columns import norm_code, utc_date
 from ledgerline.operators import kpis as K
+from ledgerline.operators import summaries as S
 from ledgerline.schemas import TICKS
 from ledgerline.session import fresh_dir
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_if_exists, read_table, stored
 from ledgerline.sources.ticks import passing_ticks as passing
 from ledgerline.sources.ticks import valid_ticks
 
@@ -60,9 +61,9 @@ def intraday_rollup(spark: SparkSession, base_dir: str, grain: str = "hour", out
     out_dir = out_dir or fresh_dir(spark, "intraday")
     bars = K.intraday_bars(load_valid_ticks(spark, base_dir), grain)
     bars.write.mode("overwrite").parquet(f"{out_dir}/bars")
-    stored = spark.read.schema(bars.schema).parquet(f"{out_dir}/bars")
-    K.daily_from_bars(stored).write.mode("overwrite").parquet(f"{out_dir}/daily_kpis")
-    return stored
+    written = spark.read.schema(bars.schema).parquet(f"{out_dir}/bars")
+    K.daily_from_bars(written).write.mode("overwrite").parquet(f"{out_dir}/daily_kpis")
+    return written
 
 
 def kpi_commodities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,9 +75,9 @@ def kpi_commodities(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("commodity", "position", total.alias("total"))
 
 
-def write_kpi_tables(spark: SparkSession, ticks: DataFrame, out_dir: str,
+def write_kpi_tables(spark: SparkSession, summaries: DataFrame, out_dir: str,
                      kinds: list[str] | None = None) -> dict[str, str]:
-    """Write each KPI table as Parquet partitioned by commodity and as CSV with a header.
+    """Write the KPI tables, which follow from hour summaries, as Parquet by commodity and as CSV with a header.
 
     Previous outputs at the same place are overwritten.  Returns kind -> Parquet path.
     """
@@ -85,15 +86,15 @@ def write_kpi_tables(spark: SparkSession, ticks: DataFrame, out_dir: str,
     writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(kind: str) -> str:
-        table = K.kpi_table(ticks, kind)
+        table = S.kpi_table(summaries, kind)
         path = f"{out_dir}/{kind}_kpis"
         # KPI rows per commodity are few (one per period), so clustering by
         # commodity first writes one file per commodity instead of one per task;
         # a fixed partition count keeps those writes spread over many tasks.
         (table.repartition(writers, "commodity").write.mode("overwrite")
          .partitionBy("commodity").parquet(path))
-        stored = spark.read.schema(table.schema).parquet(path)
-        (stored.select(*table.columns).write.mode("overwrite").option("header", True)
+        written = spark.read.schema(table.schema).parquet(path)
+        (written.select(*table.columns).write.mode("overwrite").option("header", True)
          .csv(f"{out_dir}/{kind}_kpis_csv"))
         return path
 
@@ -123,15 +124,10 @@ def read_kpi_table(spark: SparkSession, kpi_dir: str, kind: str) -> DataFrame:
 def kpi_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute and store the five KPI tables; one row per kind with the rows written.
 
-    The de-duplicated valid ticks are staged once as a table in the work
-    folder, which cuts the lineage: the five aggregations and a retried task
-    read the staged table instead of repeating the de-duplicating shuffle.
+    Ticks are read once, for the hour summaries; all five tables are made from those.
     """
     out_dir = out_dir or fresh_dir(spark, "kpis")
-    staged_path = fresh_dir(spark, "kpi_ticks")
-    load_valid_ticks(spark, base_dir).write.mode("overwrite").parquet(staged_path)
-    ticks = spark.read.parquet(staged_path)
-    write_kpi_tables(spark, ticks, out_dir)
+    write_kpi_tables(spark, stored(S.hour_summaries(passing_ticks(spark, base_dir)), "hour_summaries"), out_dir)
     counts = [read_kpi_table(spark, out_dir, kind).groupBy()
               .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(kind).alias("kind"), "rows")
               for kind in K.KPI_KINDS]
@@ -159,9 +155,8 @@ def read_kpis(spark: SparkSession, base_dir: str, kind: str = "overall",
 
 def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per commodity: overall average and count, latest day/week/month averages, win rate."""
-    ticks = load_valid_ticks(spark, base_dir)
-    return K.latest_kpi_rows(K.overall_kpis(ticks), K.daily_kpis(ticks), K.weekly_kpis(ticks),
-                             K.monthly_kpis(ticks), K.momentum_kpis(K.tick_changes(ticks)))
+    summaries = stored(S.hour_summaries(passing_ticks(spark, base_dir)), "hour_summaries")
+    return K.latest_kpi_rows(*[S.kpi_table(summaries, kind) for kind in K.KPI_KINDS])
 
 
 # DuckDB statements over the raw tables that state what the KPI jobs return; the
@@ -271,7 +266,6 @@ def merge_daily_kpis(spark: SparkSession, ticks: DataFrame, batch: DataFrame, ta
     """
     import datetime as dt
 
-    from ledgerline.functions.columns import utc_date
     keys = batch.select("commodity", utc_date("timestamp").alias("date")).distinct()
     dates = keys.select("date").distinct()
     span = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
@@ -284,8 +278,8 @@ def merge_daily_kpis(spark: SparkSession, ticks: DataFrame, batch: DataFrame, ta
     day_ticks = (in_range.withColumn("date", utc_date("timestamp"))
                  .join(keys, ["commodity", "date"], "left_semi").drop("date"))
     recomputed = K.daily_kpis(day_ticks)
-    stored = spark.read.schema(recomputed.schema).parquet(table_dir)
-    kept = (stored.join(dates, "date", "left_semi")
+    table = spark.read.schema(recomputed.schema).parquet(table_dir)
+    kept = (table.join(dates, "date", "left_semi")
             .join(keys, ["commodity", "date"], "left_anti"))
     columns = ["commodity", "date", *K.period_columns("daily")]
     merged = kept.select(*columns).unionByName(recomputed.select(*columns))
@@ -312,6 +306,47 @@ def daily_kpi_upsert(spark: SparkSession, base_dir: str, cutoff=None,
     return spark.read.schema(K.daily_kpis(early).schema).parquet(table_dir).select("commodity", "date", *K.period_columns("daily"))
 
 
+def merge_summaries(spark: SparkSession, ticks: DataFrame, batch: DataFrame, table_dir: str) -> None:
+    """Add a batch of ticks to the table of hour summaries, which is partitioned by date.
+
+    Hours that the table lacks are summed up from the batch alone.  ``ticks``,
+    which hold the batch too, are read only where late ticks fall into hours that
+    it has, and only for the time of those.  Merging a batch again changes nothing.
+    """
+    named = batch.select("*", S.tick_hour().alias("hour"))
+    hours = stored(named.select("commodity", "hour").distinct(), "batch_hours")
+    table = read_if_exists(spark, table_dir)
+    late = None if table is None else table.join(hours.select(utc_date("hour").alias("date")).distinct(), "date", "left_semi").join(
+        hours, ["commodity", "hour"], "left_semi").select("commodity", "hour")
+    if late is None:
+        added = S.hour_summaries(named)
+    else:
+        late = stored(late, "late_hours")
+        added = S.hour_summaries(named.join(late, ["commodity", "hour"], "left_anti"))
+        ends = late.agg(F.min("hour"), F.max("hour") + F.expr("interval 1 hour")).first()
+        if ends[0] is not None:
+            again = ticks.where((F.col("timestamp") >= F.lit(ends[0])) & (F.col("timestamp") < F.lit(ends[1])))
+            again = again.select("*", S.tick_hour().alias("hour")).join(late, ["commodity", "hour"], "left_semi")
+            added = added.union(S.hour_summaries(again))
+    added = stored(added.withColumn("date", utc_date("hour")), "added_summaries")
+    if table is not None:
+        kept = (table.join(added.select("date").distinct(), "date", "left_semi").join(late, ["commodity", "hour"], "left_anti"))
+        added = stored(added.unionByName(kept), "merged_summaries")
+    # Only the dates that gained ticks are replaced.
+    (added.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(table_dir))
+
+
+def momentum_upsert(spark: SparkSession, base_dir: str, cutoff=None, table_dir: str | None = None) -> DataFrame:
+    """Momentum KPIs from a summary table that is built from earlier ticks and then takes in those received from ``cutoff`` on."""
+    table_dir = table_dir or fresh_dir(spark, "momentum_summaries")
+    cutoff = F.lit(cutoff or default_cutoff(spark, base_dir))
+    ticks = passing_ticks(spark, base_dir)
+    for batch in ticks.where(F.col("received_at") < cutoff), ticks.where(F.col("received_at") >= cutoff):
+        merge_summaries(spark, ticks, batch, table_dir)
+    return S.momentum_kpis(spark.read.parquet(table_dir))
+
+
 def daily_return_correlation(spark: SparkSession, base_dir: str, min_days: int = 30) -> DataFrame:
     from ledgerline.operators.risk import return_correlation
     return return_correlation(K.daily_kpis(load_valid_ticks(spark, base_dir)), min_days)

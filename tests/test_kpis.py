@@ -2,11 +2,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import kpis as K
+from ledgerline.operators import summaries as S
 from ledgerline.plans import kpis as P
 from ledgerline.plans import ohlcv as O
-from ledgerline.sources.ticks import valid_ticks
+from ledgerline.sources.ticks import passing_ticks, valid_ticks
 from tests.helpers import raw_ticks
-from tests.oracle import check_against_sql
+from tests.oracle import assert_same_rows, check_against_sql
 
 ORACLE_CASES = [
     (P.overall_kpis, P.OVERALL_KPIS_SQL),
@@ -15,6 +16,7 @@ ORACLE_CASES = [
     (P.monthly_kpis, P.MONTHLY_KPIS_SQL),
     (P.tick_changes, P.TICK_CHANGES_SQL),
     (P.momentum_kpis, P.MOMENTUM_KPIS_SQL),
+    (P.momentum_upsert, P.MOMENTUM_KPIS_SQL),
     (P.price_summary, P.PRICE_SUMMARY_SQL),
     (P.kpi_commodities, P.KPI_COMMODITIES_SQL),
     (O.monthly_ohlcv_of, O.MONTHLY_OHLCV_SQL),
@@ -123,8 +125,12 @@ def test_kpi_refresh_round_trip(spark, sf0001, scratch):
     assert counts["overall"] == ticks.select("commodity").distinct().count()
     daily = P.read_kpi_table(spark, scratch, "daily")
     assert counts["daily"] == daily.count()
-    expected = K.daily_kpis(ticks)
-    assert daily.exceptAll(expected.select(*daily.columns)).count() == 0
+    for kind in K.KPI_KINDS:  # made from hour summaries, so equal to the direct aggregates up to rounding
+        table = P.read_kpi_table(spark, scratch, kind)
+        expected = [tuple(r) for r in K.kpi_table(ticks, kind).select(*table.columns).collect()]
+        assert_same_rows([tuple(r) for r in table.collect()], expected)
+        lines = spark.read.schema(table.schema).option("header", True).csv(f"{scratch}/{kind}_kpis_csv")
+        assert_same_rows([tuple(r) for r in lines.collect()], expected)
     gold = P.read_kpis(spark, sf0001, "overall", " gold", kpi_dir=scratch).collect()
     assert len(gold) == 1 and gold[0].commodity == "GOLD"
     with pytest.raises(ValueError):
@@ -174,7 +180,6 @@ def test_upsert_equals_full_daily(spark, sf0001, scratch):
     merged = P.daily_kpi_upsert(spark, sf0001, cutoff, scratch)
     full = K.daily_kpis(P.load_valid_ticks(spark, sf0001))
     assert merged.count() == full.count()
-    from tests.oracle import assert_same_rows
     assert_same_rows([tuple(r) for r in merged.collect()],
                      [tuple(r) for r in full.select(*merged.columns).collect()])
     ticks = _valid_with_arrival(spark, sf0001)
@@ -218,7 +223,27 @@ def test_bucketed_changes_equal_plain_window(spark, bucket_seconds):
                          F.when(prev == 0, 0.0).otherwise((F.col("price") - prev) / prev * 100)
                          .alias("change_pct"))
     assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
-    from ledgerline.sources.ticks import passing_ticks
     deduped = K.tick_changes(passing_ticks(raw), bucket_seconds, deduplicate=True).select(
         *got.columns)
     assert deduped.exceptAll(plain).count() == 0 and deduped.count() == plain.count()
+
+
+def test_equal_prices_keep_their_mean(spark):
+    ticks = valid_ticks(raw_ticks(spark, [(k, "GAS", 0.1, f"2024-01-01 0{k}:00", None) for k in range(3)]))
+    assert K.overall_kpis(ticks).first().overall_avg_price == 0.1 == K.intraday_bars(ticks, "hour").first().avg_price
+    row = S.overall_kpis(S.hour_summaries(ticks)).first()
+    assert row.overall_avg_price == 0.1 and row.overall_volatility == 0
+
+
+def test_late_ticks_enter_the_summaries(spark, scratch):
+    rows = [(k, "GOLD" if k % 3 else "OIL", float(k * 7 % 10), f"2024-01-0{1 + k % 4} {k % 5:02d}:{k:02d}", None) for k in range(60)]
+    ticks = passing_ticks(raw_ticks(spark, rows))
+    for part in ("tick_id < 30", "tick_id >= 30", "tick_id >= 30"):
+        P.merge_summaries(spark, ticks, ticks.where(part), f"{scratch}/hours")
+    # A batch of new hours needs no older ticks.
+    new = passing_ticks(raw_ticks(spark, [(99, "GOLD", 4.0, "2024-01-04 23:00", None), (100, "ZINC", 4.0, "2024-01-02 01:00", None)]))
+    P.merge_summaries(spark, ticks.limit(0), new, f"{scratch}/hours")
+    everything = valid_ticks(raw_ticks(spark, [*rows, (99, "GOLD", 4.0, "2024-01-04 23:00", None), (100, "ZINC", 4.0, "2024-01-02 01:00", None)]))
+    table = spark.read.parquet(f"{scratch}/hours")
+    for kind in K.KPI_KINDS:
+        assert_same_rows([tuple(r) for r in S.kpi_table(table, kind).collect()], [tuple(r) for r in K.kpi_table(everything, kind).collect()])
