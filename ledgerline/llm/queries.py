@@ -66,7 +66,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to web archives and read back, with their sizes, digests and revisits."""
     path = fresh_dir(spark, "archives")
     warc.write_archives(_table(spark, folder, "pages"), path, segment_bytes=16_384)
-    page = lambda name: F.try_to_number(F.split_part(name, F.lit(":"), F.lit(3)), F.lit("9999999999999999999")).cast("long")
+    page = lambda name: F.split_part(name, F.lit(":"), F.lit(3)).try_cast("long")
     return warc.read_archives(spark, path).select(
         page(F.col("record_id")).alias("page_id"), F.col("payload_length").alias("payload_bytes"),
         F.coalesce(F.sha1("payload"), F.split_part("payload_digest", F.lit(":"), F.lit(2))).alias("payload_digest"),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -44,8 +46,8 @@ def dechunked(framed: bytes) -> bytes | None:
 
 
 def write_archives(pages: DataFrame, path: str, segment_bytes: int = 1 << 20, chunk_bytes: int = 4096,
-                   revisit_bytes: int = 1000, records_per_file: int = 4000) -> None:
-    """Write one WARC record per page to new archives under ``path``.
+                   revisit_bytes: int = 1000, records_per_file: int = 1000) -> None:
+    """Write one WARC record per page to new archives under ``path``, each record its own gzip member.
 
     Takes ``page_id, url, html``; null html is an empty payload.  Of pages with
     equal payloads of at least ``revisit_bytes``, the one with the largest id is
@@ -90,30 +92,52 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 1 << 20, ch
                         lines.append(b"WARC-Segment-Number: %d" % (k + 1))
                         if k + 1 == len(parts):
                             lines.append(b"WARC-Segment-Total-Length: %d" % len(block))
-                    out.append(b"\r\n".join([*lines, b"Content-Length: %d" % len(part)]) + _END + part)
+                    record = b"\r\n".join([*lines, b"Content-Length: %d" % len(part)]) + _END + part + _END
+                    out.append(gzip.compress(record, 6, mtime=0)[:-1])
             yield pa.record_batch([pa.array(out, pa.binary())], ["record"])
 
-    # The text writer puts the two line ends after each record that the format asks for.
+    # A member ends with its length in four bytes, the last of them 0 for records under 16 MiB.  The text writer
+    # adds that byte as its line end, so that the files are plain gzip files.
     (rows.mapInArrow(records, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", _END.decode()).option("maxRecordsPerFile", records_per_file).text(path))
-
-
-def _segments(data: bytes) -> Iterator[tuple]:
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path))
+
+
+def _unpacked(archive: bytes) -> Iterator[bytes]:
+    """The gzip members of an archive one by one, or an uncompressed archive as it is.  A cut member is shorter and the last."""
+    if not archive.startswith(b"\x1f\x8b"):
+        yield archive
+        return
+    view, at = memoryview(archive), 0
+    while at < len(view):
+        member, parts = zlib.decompressobj(wbits=31), []
+        while at < len(view) and not member.eof:
+            part = view[at:at + (1 << 16)]
+            try:
+                parts.append(member.decompress(part))
+            except zlib.error:
+                yield b"".join(parts)
+                return
+            at += len(part) - len(member.unused_data)
+        yield b"".join(parts)
+
+
+def _segments(archive: bytes) -> Iterator[tuple]:
     """The records in an archive.  A record whose length runs past the end has a null block and is the last."""
-    at = 0
-    while (start := data.find(b"WARC/", at)) >= 0:
-        end = data.find(_END, start)
-        lines = data[start:end if end >= 0 else len(data)].decode("utf-8", "replace").split("\r\n")[1:]
-        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        length = int(fields["content-length"]) if fields.get("content-length", "").isdigit() else len(data)
-        block = data[end + 4:end + 4 + length]
-        number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
-        whole = end >= 0 and len(block) == length
-        yield (fields.get("warc-segment-origin-id", fields.get("warc-record-id")), fields.get("warc-type"), fields.get("warc-refers-to"),
-               fields.get("warc-payload-digest"), int(number) if number else None, int(total) if total else None, block if whole else None)
-        if not whole:
-            return
-        at = end + 4 + length
+    for data in _unpacked(archive):
+        at = 0
+        while (start := data.find(b"WARC/", at)) >= 0:
+            end = data.find(_END, start)
+            lines = data[start:end if end >= 0 else len(data)].decode("utf-8", "replace").split("\r\n")[1:]
+            fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+            length = int(fields["content-length"]) if fields.get("content-length", "").isdigit() else len(data)
+            block = data[end + 4:end + 4 + length]
+            number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
+            whole = end >= 0 and len(block) == length
+            yield (fields.get("warc-segment-origin-id", fields.get("warc-record-id")), fields.get("warc-type"), fields.get("warc-refers-to"),
+                   fields.get("warc-payload-digest"), int(number) if number else None, int(total) if total else None, block if whole else None)
+            if not whole:
+                return
+            at = end + 4 + length
 
 
 def _record(record_id: str, kind: str, refers: str | None, digest: str | None, block: bytes | None) -> tuple:

@@ -1,5 +1,7 @@
 """Text operators on small rows made for the test: round trips, brute-force counts and held-out accuracy."""
 
+import gzip
+import hashlib
 import os
 import re
 from collections import Counter
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm import byte_pair, language_id, licenses, mixing, quality, secret_scan, toxicity, warc
+from ledgerline.llm import byte_pair, language_id, licenses, mixing, quality, queries, secret_scan, toxicity, warc
 from ledgerline.llm.staging import chosen_by_hash
 from ledgerline.llm.toxicity import segments
 
@@ -185,6 +187,30 @@ def test_archives_give_back_the_pages(spark, scratch, segment):
         assert bytes(rows["" if page_id is None else str(page_id)]["payload"]).decode() == (html or "")
 
 
+def test_revisits_match_their_definition(spark, scratch):
+    """Through the query: ids of any sign, sizes and digests of whole payloads, and the choice of the response."""
+    rng = np.random.default_rng(9)
+    bodies = ["é" * 500, "x" * 999, "x" * 1000, "y\r\n\r\n" * 9000, "", None]
+    pages = {int(k): bodies[int(rng.integers(len(bodies)))] for k in rng.permutation(np.arange(-30, 30))}
+    spark.createDataFrame([(k, f"http://{k}", h, "x") for k, h in pages.items()], "page_id long, url string, html string, digest string").repartition(4).write.parquet(f"{scratch}/pages.parquet")
+    data = {k: (h or "").encode() for k, h in pages.items()}
+    newest = {d: max(k for k in data if data[k] == d) for d in data.values() if len(d) >= 1000}
+    expected = {k: (len(d), hashlib.sha1(d).hexdigest(), *(("revisit", newest[d]) if newest.get(d, k) != k else ("response", None))) for k, d in data.items()}
+    rows = queries.archived_pages(spark, scratch).collect()
+    assert {r["page_id"]: tuple(r[1:]) for r in rows} == expected and len(rows) == 60
+
+
+def test_archives_are_gzip_files(spark, scratch):
+    pages = [(k, "http://a", f"page {k} " * 50) for k in range(5)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{scratch}/w")
+    data, = (bytes(r["content"]) for r in spark.read.format("binaryFile").load(f"{scratch}/w").select("content").collect())
+    text = gzip.decompress(data)
+    assert text.count(b"WARC-Type: response") == 5 and text.endswith(b"\r\n\r\n") and data.count(b"\x1f\x8b\x08") >= 5
+    kept = [s for s in warc._segments(data[:-40])]  # cut inside the last record
+    assert len(kept) == 5 and kept[-1][-1] is None and all(s[-1] for s in kept[:-1])
+    assert [s[-1] for s in warc._segments(text)] == [s[-1] for s in warc._segments(data)]
+
+
 def test_broken_framing_and_missing_segments(spark, scratch):
     assert warc.dechunked(b"3\r\nabc\r\n0\r\n\r\n") == b"abc"
     assert warc.dechunked(b"9\r\nabc\r\n0\r\n\r\n") is None and warc.dechunked(b"zz\r\n") is None
