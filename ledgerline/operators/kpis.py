@@ -117,6 +117,17 @@ def daily_kpis(ticks: DataFrame) -> DataFrame:
     return period_kpis(ticks, "daily")
 
 
+def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Days of a daily KPI table that a later one added, or revised by more observations."""
+    figures = {"observations": "daily_observations", "avg_price": "avg_daily_price", "return": "daily_return"}
+    named = lambda table, age: table.select("commodity", "date", *[F.col(c).alias(f"{age}_{name}") for name, c in figures.items()])
+    both = named(new, "new").join(named(old, "old"), ["commodity", "date"], "left")
+    added = F.col("old_observations").isNull()
+    return both.where(added | (F.col("old_observations") != F.col("new_observations"))).select(
+        "commodity", "date", F.when(added, "added").otherwise("revised").alias("change"),
+        *[f"{age}_{name}" for name in figures for age in ("old", "new")])
+
+
 def weekly_kpis(ticks: DataFrame) -> DataFrame:
     return period_kpis(ticks, "weekly")
 

@@ -25,9 +25,11 @@ def is_json_object(body: Column) -> Column:
     """True when the whole of ``body`` is one JSON object.
 
     The strict parser reads to the end only inside brackets, so the body is taken as the sole element of an array.
+    A body that closes the array itself is found out as the value of an object, which it can't close the same way.
     """
     element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     one = F.try_variant_get(element, "$[0]", "variant").isNotNull() & F.try_variant_get(element, "$[1]", "variant").isNull()
+    one = one & F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
     return F.coalesce(one & F.schema_of_variant(element).startswith("ARRAY<OBJECT<"), F.lit(False))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from ledgerline.operators import kpis as K
 from ledgerline.operators import summaries as S
 from ledgerline.schemas import TICKS
 from ledgerline.session import fresh_dir
+from ledgerline.sources import versions
 from ledgerline.sources.tables import read_if_exists, read_table, stored
 from ledgerline.sources.ticks import passing_ticks as passing
 from ledgerline.sources.ticks import valid_ticks
@@ -79,7 +82,7 @@ def write_kpi_tables(spark: SparkSession, summaries: DataFrame, out_dir: str,
                      kinds: list[str] | None = None) -> dict[str, str]:
     """Write the KPI tables, which follow from hour summaries, as Parquet by commodity and as CSV with a header.
 
-    Previous outputs at the same place are overwritten.  Returns kind -> Parquet path.
+    Returns kind -> Parquet path.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -105,13 +108,14 @@ def write_kpi_tables(spark: SparkSession, summaries: DataFrame, out_dir: str,
         return dict(zip(chosen, pool.map(write, chosen)))
 
 
-def read_kpi_table(spark: SparkSession, kpi_dir: str, kind: str) -> DataFrame:
-    """A stored KPI table in its canonical column order."""
+def read_kpi_table(spark: SparkSession, kpi_dir: str, kind: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """A KPI table of the last complete refresh, or of the last up to ``as_of``, in its canonical column order."""
     if kind not in K.KPI_KINDS:
         raise ValueError(f"unknown KPI kind {kind!r}; expected one of {K.KPI_KINDS}")
     # With the schema given, an empty table reads as no rows and a code like 0700 stays text.
     empty = spark.createDataFrame([], TICKS)
-    df = spark.read.schema(K.kpi_table(empty, kind).schema).parquet(f"{kpi_dir}/{kind}_kpis")
+    df = spark.read.schema(K.kpi_table(empty, kind).schema).parquet(
+        f"{versions.current(spark, kpi_dir, as_of)}/{kind}_kpis")
     if kind == "overall":
         cols = K.OVERALL_COLUMNS
     elif kind == "momentum":
@@ -125,9 +129,11 @@ def kpi_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """Compute and store the five KPI tables; one row per kind with the rows written.
 
     Ticks are read once, for the hour summaries; all five tables are made from those.
+    They become readable together, when all are complete; refreshes before stay as they are.
     """
     out_dir = out_dir or fresh_dir(spark, "kpis")
-    write_kpi_tables(spark, stored(S.hour_summaries(passing_ticks(spark, base_dir)), "hour_summaries"), out_dir)
+    summaries = stored(S.hour_summaries(passing_ticks(spark, base_dir)), "hour_summaries")
+    versions.publish(spark, out_dir, lambda folder: write_kpi_tables(spark, summaries, folder))
     counts = [read_kpi_table(spark, out_dir, kind).groupBy()
               .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(kind).alias("kind"), "rows")
               for kind in K.KPI_KINDS]
@@ -243,6 +249,20 @@ FROM c
 """
 
 
+KPI_REVISIONS_SQL = f"""
+WITH {VALID_TICKS_SQL},
+p AS (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS d,
+             received_at <= (SELECT max(received_at) FROM valid) - INTERVAL 30 DAY AS early FROM valid),
+k AS (SELECT commodity, d, count(*) FILTER (early) AS old_n, count(*) AS n, avg(price) FILTER (early) AS old_a, avg(price) AS a,
+             arg_min(price, {{'t': "timestamp", 'i': tick_id}}) FILTER (early) AS old_f, arg_max(price, {{'t': "timestamp", 'i': tick_id}}) FILTER (early) AS old_l,
+             arg_min(price, {{'t': "timestamp", 'i': tick_id}}) AS f, arg_max(price, {{'t': "timestamp", 'i': tick_id}}) AS l
+      FROM p GROUP BY commodity, d)
+SELECT commodity, d, CASE WHEN old_n = 0 THEN 'added' ELSE 'revised' END, nullif(old_n, 0), n, old_a, a,
+       CASE WHEN old_f = 0 THEN 0 ELSE (old_l - old_f) / old_f * 100 END, CASE WHEN f = 0 THEN 0 ELSE (l - f) / f * 100 END
+FROM k WHERE n <> old_n
+"""
+
+
 def _valid_with_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_valid_ticks(spark, base_dir, ["tick_id", "commodity", "price", "timestamp",
                                               "received_at"])
@@ -250,7 +270,6 @@ def _valid_with_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def default_cutoff(spark: SparkSession, base_dir: str):
     """Seven days before the latest arrival: the window a late batch is merged from by default."""
-    import datetime as dt
     latest = read_table(spark, base_dir, "price_ticks").agg(F.max("received_at")).first()[0]
     return None if latest is None else latest - dt.timedelta(days=7)
 
@@ -264,8 +283,6 @@ def merge_daily_kpis(spark: SparkSession, ticks: DataFrame, batch: DataFrame, ta
     are inserted; partitions (dates) the batch does not touch are not read
     or rewritten.  Replacing whole days makes a repeated merge a no-op.
     """
-    import datetime as dt
-
     keys = batch.select("commodity", utc_date("timestamp").alias("date")).distinct()
     dates = keys.select("date").distinct()
     span = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
@@ -306,6 +323,25 @@ def daily_kpi_upsert(spark: SparkSession, base_dir: str, cutoff=None,
     return spark.read.schema(K.daily_kpis(early).schema).parquet(table_dir).select("commodity", "date", *K.period_columns("daily"))
 
 
+def kpi_revisions(spark: SparkSession, base_dir: str, earlier: dt.datetime | None = None, later: dt.datetime | None = None,
+                  table_dir: str | None = None) -> DataFrame:
+    """Refresh the daily KPI table as of two times and show which days the later refresh added or revised.
+
+    A refresh holds the ticks received by its time.  By default the later one
+    takes all ticks and the earlier one those up to 30 days before.
+    """
+    table_dir = table_dir or fresh_dir(spark, "daily_versions")
+    later = later or passing_ticks(spark, base_dir).agg(F.max("received_at")).first()[0]
+    earlier = earlier or later and later - dt.timedelta(days=30)
+    ticks = _valid_with_arrival(spark, base_dir)
+    tables = []
+    for at in (earlier, later):
+        daily = K.daily_kpis(ticks.where(F.col("received_at") <= F.lit(at)))
+        versions.publish(spark, table_dir, lambda folder: daily.write.parquet(folder), at)
+        tables.append(spark.read.schema(daily.schema).parquet(versions.current(spark, table_dir, at)))
+    return K.revisions(*tables)
+
+
 def merge_summaries(spark: SparkSession, ticks: DataFrame, batch: DataFrame, table_dir: str) -> None:
     """Add a batch of ticks to the table of hour summaries, which is partitioned by date.
 

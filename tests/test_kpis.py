@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +7,7 @@ from ledgerline.operators import kpis as K
 from ledgerline.operators import summaries as S
 from ledgerline.plans import kpis as P
 from ledgerline.plans import ohlcv as O
+from ledgerline.sources import versions
 from ledgerline.sources.ticks import passing_ticks, valid_ticks
 from tests.helpers import raw_ticks
 from tests.oracle import assert_same_rows, check_against_sql
@@ -17,6 +20,7 @@ ORACLE_CASES = [
     (P.tick_changes, P.TICK_CHANGES_SQL),
     (P.momentum_kpis, P.MOMENTUM_KPIS_SQL),
     (P.momentum_upsert, P.MOMENTUM_KPIS_SQL),
+    (P.kpi_revisions, P.KPI_REVISIONS_SQL),
     (P.price_summary, P.PRICE_SUMMARY_SQL),
     (P.kpi_commodities, P.KPI_COMMODITIES_SQL),
     (O.monthly_ohlcv_of, O.MONTHLY_OHLCV_SQL),
@@ -129,7 +133,7 @@ def test_kpi_refresh_round_trip(spark, sf0001, scratch):
         table = P.read_kpi_table(spark, scratch, kind)
         expected = [tuple(r) for r in K.kpi_table(ticks, kind).select(*table.columns).collect()]
         assert_same_rows([tuple(r) for r in table.collect()], expected)
-        lines = spark.read.schema(table.schema).option("header", True).csv(f"{scratch}/{kind}_kpis_csv")
+        lines = spark.read.schema(table.schema).option("header", True).csv(f"{versions.current(spark, scratch)}/{kind}_kpis_csv")
         assert_same_rows([tuple(r) for r in lines.collect()], expected)
     gold = P.read_kpis(spark, sf0001, "overall", " gold", kpi_dir=scratch).collect()
     assert len(gold) == 1 and gold[0].commodity == "GOLD"
@@ -174,7 +178,6 @@ def test_correlation_hand_case(spark):
 
 
 def test_upsert_equals_full_daily(spark, sf0001, scratch):
-    import datetime as dt
     from ledgerline.plans.kpis import merge_daily_kpis, _valid_with_arrival
     cutoff = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
     merged = P.daily_kpi_upsert(spark, sf0001, cutoff, scratch)
@@ -247,3 +250,20 @@ def test_late_ticks_enter_the_summaries(spark, scratch):
     table = spark.read.parquet(f"{scratch}/hours")
     for kind in K.KPI_KINDS:
         assert_same_rows([tuple(r) for r in S.kpi_table(table, kind).collect()], [tuple(r) for r in K.kpi_table(everything, kind).collect()])
+
+
+def test_a_broken_refresh_leaves_the_last_version(spark, scratch):
+    day = lambda k: dt.datetime(2024, 1, k, tzinfo=dt.timezone.utc)
+    with pytest.raises(FileNotFoundError):
+        versions.current(spark, scratch)
+    for k in (1, 2):
+        versions.publish(spark, scratch, lambda folder: spark.range(k).write.parquet(folder), day(k))
+
+    def fail(folder):
+        spark.range(9).write.parquet(folder)
+        raise OSError("lost")
+
+    with pytest.raises(OSError):
+        versions.publish(spark, scratch, fail, day(3))
+    rows = lambda as_of=None: spark.read.parquet(versions.current(spark, scratch, as_of)).count()
+    assert (rows(), rows(day(1)), rows(day(5))) == (2, 1, 2)
