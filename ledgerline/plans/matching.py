@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from ledgerline.operators import matching as M
 from ledgerline.session import fresh_dir
 from ledgerline.sources import documents as D
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_if_exists, read_table, stored
 
 MATCH_RESULTS = StructType([
     StructField("resume_file_id", LongType()), StructField("jd_id", LongType()),
@@ -54,23 +54,43 @@ def build_prompts(spark: SparkSession, base_dir: str,
     return M.build_prompts(candidate_pairs(spark, base_dir, pdf_extractor))
 
 
+def answer_prompts(spark: SparkSession, prompts: DataFrame, scorer: Callable[[str], str], out_dir: str,
+                   partitions: int | None = None, group: int = 20) -> None:
+    """Send the prompts that ``out_dir`` has no reply or error for to ``scorer``, and append what comes back.
+
+    Calls are paid for, so they are made in rounds of about ``group`` per task,
+    and each round is stored before the next begins.  A lost task repeats its
+    group, and a run that broke off goes on with the round that it was in.
+    """
+    pair = ["resume_file_id", "jd_id"]
+    done = read_if_exists(spark, out_dir, M.SCORED)
+    waiting = stored(prompts if done is None else prompts.join(done.select(*pair), pair, "left_anti"), "prompts")
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    rounds = -(-waiting.count() // (partitions * group))
+    for n in range(rounds):
+        part = waiting.where(F.pmod(F.xxhash64(*pair), F.lit(rounds)) == n)
+        M.score_prompts(part, scorer, partitions).write.mode("append").parquet(out_dir)
+    if not rounds and done is None:
+        spark.createDataFrame([], M.SCORED).write.parquet(out_dir)
+
+
 def score_pairs(spark: SparkSession, base_dir: str, scorer: Callable[[str], str] | None = None,
                 out_dir: str | None = None, partitions: int | None = None,
                 pdf_extractor: Callable[[bytes], str] | None = None) -> DataFrame:
     """Score every prompt once and store the raw replies (or errors) before any parsing.
 
     With a ``scorer`` (prompt -> reply text) each prompt is sent to it in a
-    Python task.  Without one, prompts are answered from the replies already
+    Python task, ``partitions`` at once; replies that ``out_dir`` holds already
+    are kept and not asked for again.  Without one, prompts are answered from the replies already
     landed in ``llm_replies`` (latest successful reply per pair), which replays
     earlier model calls without calling a model again.
     """
     out_dir = out_dir or fresh_dir(spark, "scored_pairs")
     prompts = build_prompts(spark, base_dir, pdf_extractor)
     if scorer is None:
-        scored = M.recorded_replies(prompts, replies_of(spark, base_dir))
+        M.recorded_replies(prompts, replies_of(spark, base_dir)).write.mode("overwrite").parquet(out_dir)
     else:
-        scored = M.score_prompts(prompts, scorer, partitions)
-    scored.write.mode("overwrite").parquet(out_dir)
+        answer_prompts(spark, prompts, scorer, out_dir, partitions)
     return spark.read.schema(M.SCORED).parquet(out_dir)
 
 

@@ -1,4 +1,5 @@
 import io
+import os
 import re
 import zipfile
 
@@ -113,6 +114,38 @@ def test_pairs_and_prompts(spark, sf001):
         assert p.prompt.endswith(tail)
 
 
+def test_a_broken_run_keeps_its_replies(spark, scratch):
+    prompts = spark.range(50).select(F.col("id").alias("resume_file_id"), F.lit(1).cast("long").alias("jd_id"), F.concat(F.lit("prompt "), "id").alias("prompt"))
+    calls = scratch + "/calls"
+
+    def scorer(prompt):  # stands in for a paid model; it leaves a line per call
+        with open(calls, "a") as f:
+            f.write(prompt + "\n")
+        if prompt == "prompt 7":
+            raise ValueError("refused")
+        return "reply to " + prompt
+
+    class Lost(BaseException):
+        """A task that dies, unlike a call that fails."""
+
+    def dying(prompt):
+        if prompt == "prompt 30":
+            raise Lost()
+        return scorer(prompt)
+
+    with pytest.raises(Exception):
+        P.answer_prompts(spark, prompts, dying, scratch + "/replies", partitions=2, group=3)
+    kept = spark.read.parquet(scratch + "/replies").count() if os.path.exists(scratch + "/replies/_SUCCESS") else 0
+    before = len(open(calls).read().split("\n")) - 1
+    assert before - kept <= 2 * 3 * 3  # about one round
+    for _ in range(2):
+        P.answer_prompts(spark, prompts, scorer, scratch + "/replies", partitions=2, group=3)
+    rows = {r.resume_file_id: r for r in spark.read.parquet(scratch + "/replies").collect()}
+    assert len(rows) == 50 == spark.read.parquet(scratch + "/replies").count()
+    assert rows[7].error == "ValueError: refused" and rows[30].raw_output == "reply to prompt 30"
+    assert len(open(calls).read().split("\n")) - 1 == before + 50 - kept
+
+
 def test_score_pairs_with_scorer(spark, sf0001, scratch):
     def scorer(prompt):
         if "--- RESUME ---\n\n" in prompt:
