@@ -134,20 +134,18 @@ def _codes(text: str) -> np.ndarray:
     return _letter_table()[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
 
 
-def train(labelled: DataFrame, per_language: int = 400, chars: int = 2000, epochs: int = 12, seed: int = 7) -> Model:
-    """Fit the field on at most ``per_language`` texts of each ``lang``, a passage of ``chars`` characters of each.
+def train(labelled: DataFrame, per_language: int = 200, epochs: int = 12, seed: int = 7) -> Model:
+    """Fit the field on the whole of at most ``per_language`` texts of each ``lang``.
 
     Takes ``doc_id, text, lang``; rows with a null in any of them are left
-    out.  Texts are chosen by the hash of their id.  Passages are cut into runs of 4
+    out.  Texts are chosen by the hash of their id.  They are cut into runs of 4
     to 30 words and dealt at random into training lines, so that the model
-    sees languages change inside a text.
+    sees languages change inside a text.  Features are kept once per distinct word.
     """
     usable = labelled.where("doc_id is not null and text is not null and lang is not null")
     chosen = chosen_by_hash(usable.select("doc_id", "lang"), "lang", per_language).select("doc_id").distinct()
-    span = F.greatest(F.length("text") - chars, F.lit(0)) + 1
-    passages = usable.join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "lang", F.substring("text", F.pmod(F.xxhash64("doc_id"), span).cast("int") + 1, F.lit(chars)).alias("text"))
-    rows = sorted((r["lang"], r["doc_id"], r["text"]) for r in passages.collect())
+    texts = usable.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", "text")
+    rows = sorted((r["lang"], r["doc_id"], r["text"]) for r in texts.collect())
     languages = sorted({lang for lang, _, _ in rows})
     if not languages:
         return Model([], np.zeros((1 << FEATURE_BITS, 0), np.float32), np.zeros((0, 0), np.float32))
@@ -155,19 +153,21 @@ def train(labelled: DataFrame, per_language: int = 400, chars: int = 2000, epoch
     runs = []
     for lang, _, text in rows:
         words = "".join(chr(c) if c else " " for c in _codes(text)).split()
-        while words:
+        at = 0
+        while at < len(words):
             cut = int(rng.integers(4, 31))
-            runs.append((languages.index(lang), words[:cut]))
-            words = words[cut:]
+            runs.append((languages.index(lang), words[at:at + cut]))
+            at += cut
     runs = [runs[k] for k in rng.permutation(len(runs))]
     lines = [runs[k:k + 3] for k in range(0, len(runs), 3)]
     gold = np.array([label for line in lines for label, words in line for _ in words])
     lengths = np.array([sum(len(words) for _, words in line) for line in lines])
     if not len(gold):
         return Model(languages, np.zeros((1 << FEATURE_BITS, len(languages)), np.float32), np.zeros((len(languages),) * 2, np.float32))
-    codes = _codes(" ".join(w for line in lines for _, words in line for w in words))
-    _, letters, per_letter, per_word = _features(codes)
-    word = np.arange(len(gold))
+    distinct: dict[str, int] = {}
+    spelled = np.array([distinct.setdefault(w, len(distinct)) for line in lines for _, words in line for w in words])
+    _, letters, per_letter, per_word = _features(_codes(" ".join(distinct)))
+    word = np.arange(len(distinct))
     owner = np.concatenate([*[np.repeat(word, letters)] * len(per_letter), *[word] * len(per_word)])
     ids = np.concatenate([*per_letter, *per_word])
     n, ends = len(languages), np.cumsum(lengths)
@@ -180,9 +180,10 @@ def train(labelled: DataFrame, per_language: int = 400, chars: int = 2000, epoch
     weights, transitions = np.zeros((1 << FEATURE_BITS, n)), np.zeros((n, n))
     square, square_t = np.full_like(weights, 1e-8), np.full((n, n), 1e-8)
     for _ in range(epochs):
-        scores = np.stack([np.bincount(owner, weights[ids, k], len(gold)) for k in range(n)], axis=1)
+        scores = np.stack([np.bincount(owner, weights[ids, k], len(distinct)) for k in range(n)], axis=1)[spelled]
         expected = np.zeros((n, n))
         error = true - _forward_backward(scores, ends - lengths, lengths, transitions, expected)
+        error = np.stack([np.bincount(spelled, error[:, k], len(distinct)) for k in range(n)], axis=1)
         slope = np.stack([np.bincount(ids, error[owner, k], len(weights)) for k in range(n)], axis=1) - 0.01 * weights
         slope_t = observed - expected - 0.01 * transitions
         square += slope ** 2

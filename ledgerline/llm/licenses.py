@@ -9,7 +9,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.staging import staged
+from ledgerline.llm.staging import chosen_by_hash, staged
 
 #: How each licence family is commonly stated, in lower case and without punctuation.
 TEMPLATES = {
@@ -49,23 +49,25 @@ class Model:
     least: float = 0.5
 
 
-def train(docs: DataFrame, others: int = 3000, copies: int = 40) -> Model:
+def train(docs: DataFrame, others: int = 1000, copies: int = 40) -> Model:
     """Fit a sparse multinomial logistic regression of paragraphs.
 
     Each template is repeated ``copies`` times with a tenth of its words left out at random.
-    The unknown class learns from at most ``others`` documents' first paragraph without
-    the words "licence" or "license", chosen by hash; they also calibrate it: a family
-    counts only where it is likelier than in 999 of 1,000 of them.
+    The unknown class learns from every paragraph without the words "licence" or "license"
+    of at most ``others`` documents, chosen by the hash of their id; they also calibrate it: a
+    family counts only where it is likelier than in 999 of 1,000 of them.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame([(f, t) for f, ts in TEMPLATES.items() for t in ts], "family string, text string")
     varied = (known.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).select("family", F.expr(
         "concat_ws(' ', filter(split(text, ' '), (w, k) -> copy = 1 or pmod(xxhash64(text, copy, k), 10) > 0))").alias("text")))
-    plain = staged(docs.where("text is not null").select(F.lit(UNKNOWN).alias("family"), F.element_at(F.split("text", "\n"), 1).alias("text"), F.xxhash64("doc_id").alias("place"))
-             .where(~F.lower("text").rlike("licen[cs]e")).orderBy("place").limit(others).drop("place"), "plain-paragraphs")
+    texts = docs.select("doc_id", "text", F.lit(UNKNOWN).alias("family")).where("doc_id is not null and text is not null")
+    chosen = chosen_by_hash(texts.drop("text"), "family", others).select("doc_id").distinct()
+    plain = staged(texts.join(F.broadcast(chosen), "doc_id").select("family", F.explode(F.split("text", "\n")).alias("text"))
+                   .where(~F.lower("text").rlike("licen[cs]e") & F.col("text").rlike(r"[\p{L}\p{N}]")), "plain-paragraphs")
     families = [UNKNOWN, *TEMPLATES]
     rows = staged(varied.union(plain).select(_grams("text").alias("grams"), (F.array_position(F.lit(families), F.col("family")) - 1).cast("double").alias("label")), "labelled-paragraphs")
-    counted = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=10, vocabSize=4000).fit(rows)
+    counted = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=10).fit(rows)
     model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=60).fit(counted.transform(rows))
     matrix = model.coefficientMatrix.toArray()
     weights = {g: [float(w) for w in matrix[:, k]] for k, g in enumerate(counted.vocabulary) if matrix[:, k].any()}
