@@ -144,6 +144,34 @@ def test_random_strings_without_a_digit_are_told_from_words(spark):
     assert len([k for k in found if k >= len(keys)]) <= 0.1 * len(words)
 
 
+def test_ordinary_names_are_not_taken_for_secrets(spark):
+    rng = np.random.default_rng(12)
+    words = ("summer python http iphone annual profile upload customer order invoice monthly total release backup network garden kitchen league "
+             "weather forecast holiday budget mountain river bridge station airport ticket window listener factory builder provider").split()
+    names = ["summer2024collection", "python3standardlibrary", "windows10professional", "http2serverconfiguration", "iphone13promaxcase",
+             "MyClassNameVersion2Factory", "report/2019/annual-summary"]
+    while len(names) < 240:
+        a, b, c = (str(w) for w in rng.choice(words, 3))
+        year = str(rng.integers(1, 2030))
+        forms = [a + year + b + c, f"{a}_{b}_{c}_{year}", f"{a}-{b}-{year}", a.title() + b.title() + c.title() + year, a + b.title() + c.title(), f"{a}/{year}/{b}-{c}"]
+        names += [x for x in [forms[rng.integers(6)]] if len(x) >= 16]
+    # Made-up credentials.
+    small, digits = [chr(c) for c in range(97, 123)], list("0123456789")
+    alphabets = [small + digits, small + [c.upper() for c in small] + digits, [c.upper() for c in small] + list("234567")]
+    keys = ["".join(rng.choice(alphabets[k % 3], n)) for k in range(40) for n in (20, 24, 32)]
+    found = {r["doc_id"] for r in secret_scan.find_secrets(documents(spark, [f"a {t} b" for t in names + keys])).collect() if r["secrets"]}
+    assert len([k for k in found if k < len(names)]) <= 0.05 * len(names)
+    assert len([k for k in found if k >= len(names)]) >= 0.95 * len(keys)
+    assert not secret_scan.find_secrets(documents(spark, [f"a {t} b" for t in names[:7]])).where(F.size("secrets") > 0).count()
+
+
+def test_hiding_secrets_keeps_columns_of_any_name(spark):
+    df = documents(spark, ["password=made-up-1", None]).withColumns({"secrets": F.lit(1), "row_key": F.lit(2), "row": F.lit(3), "n_chars": F.length("text")})
+    hidden = secret_scan.redact_secrets(df)
+    assert hidden.columns == df.columns
+    assert {(r["text"], r["n_chars"], r["secrets"], r["row_key"], r["row"]) for r in hidden.collect()} == {("[secret]", 8, 1, 2, 3), (None, None, 1, 2, 3)}
+
+
 def test_mixing_reaches_the_target_weights(spark):
     rows = [(k, "t", "a" if k % 4 else None) for k in range(8000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
