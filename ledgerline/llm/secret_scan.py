@@ -99,8 +99,8 @@ def _randomness(tokens: DataFrame) -> DataFrame:
 
 
 def _letter_pairs(texts: Column, docs: DataFrame) -> dict[str, float]:
-    """How often each of the 676 pairs of letters occurs in words of 2 to 15 letters."""
-    words = (docs.select(F.explode(F.split(F.lower(texts), "[^a-z]+")).alias("word")).where(F.length("word").between(2, 15))
+    """How often each of the 676 pairs of letters occurs in words of 2 to 15 letters that are no part of a longer string."""
+    words = (docs.select(F.explode(F.split(F.lower(texts), "[^a-z0-9+/_-]+")).alias("word")).where(F.col("word").rlike("^[a-z]{2,15}$"))
              .groupBy("word").agg(F.count("*").alias("n")))
     pairs = words.select("n", F.explode(F.expr("transform(sequence(1, length(word) - 1), k -> substring(word, k, 2))")).alias("pair"))
     return {r["pair"]: float(r["n"]) for r in pairs.groupBy("pair").agg(F.sum("n").alias("n")).collect()}
