@@ -11,21 +11,53 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.staging import chosen_by_hash, staged
 
-#: How each licence family is commonly stated, in lower case and without punctuation.
+#: How each licence family is commonly stated, in lower case and without punctuation: in a sentence, by the
+#: first words of its notice, and by its identifier.
 TEMPLATES = {
+    "AGPL": ["licensed under the gnu affero general public license version 3",
+             "you can redistribute it and or modify it under the terms of the gnu affero general public license",
+             "spdx license identifier agpl 3 0"],
     "Apache": ["licensed under the apache license version 2 0",
-               "you may not use this file except in compliance with the license"],
+               "you may not use this file except in compliance with the license",
+               "spdx license identifier apache 2 0"],
+    "Artistic": ["licensed under the artistic license 2 0", "spdx license identifier artistic 2 0"],
     "BSD": ["released under the bsd license",
-            "redistribution and use in source and binary forms with or without modification are permitted"],
+            "redistribution and use in source and binary forms with or without modification are permitted",
+            "spdx license identifier bsd 3 clause"],
+    "Boost": ["distributed under the boost software license version 1 0",
+              "permission is hereby granted free of charge to any person or organization obtaining a copy",
+              "spdx license identifier bsl 1 0"],
     "CC": ["licensed under cc by nc 4 0", "licensed under cc by 4 0", "licensed under cc by sa 4 0",
-           "this work is licensed under a creative commons attribution 4 0 international license"],
+           "this work is licensed under a creative commons attribution 4 0 international license",
+           "spdx license identifier cc by 4 0"],
+    "CC0": ["released under cc0 1 0", "licensed under the cc0 1 0 universal public domain dedication",
+            "has waived all copyright and related or neighboring rights to this work", "spdx license identifier cc0 1 0"],
+    "EPL": ["licensed under the eclipse public license 2 0",
+            "made available under the terms of the eclipse public license 2 0", "spdx license identifier epl 2 0"],
     "GPL": ["this work is licensed under the gnu general public license version 3",
-            "you can redistribute it and or modify it under the terms of the gnu general public license"],
+            "you can redistribute it and or modify it under the terms of the gnu general public license",
+            "spdx license identifier gpl 3 0"],
+    "ISC": ["released under the isc license",
+            "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+            "spdx license identifier isc"],
+    "LGPL": ["licensed under the gnu lesser general public license version 3",
+             "you can redistribute it and or modify it under the terms of the gnu lesser general public license",
+             "spdx license identifier lgpl 3 0"],
     "MIT": ["released under the mit license", "licensed under the mit license",
-            "permission is hereby granted free of charge to any person obtaining a copy"],
+            "permission is hereby granted free of charge to any person obtaining a copy", "spdx license identifier mit"],
     "MPL": ["this source code form is subject to the terms of the mozilla public license v 2 0",
-            "licensed under the mozilla public license version 2 0"],
+            "licensed under the mozilla public license version 2 0", "spdx license identifier mpl 2 0"],
+    "Unlicense": ["released under the unlicense", "this is free and unencumbered software released into the public domain",
+                  "spdx license identifier unlicense"],
+    "Zlib": ["released under the zlib license",
+             "this software is provided as is without any express or implied warranty in no event will the authors be held liable",
+             "spdx license identifier zlib"],
 }
+#: Word pairs that deny a statement.
+DENIALS = [f"{no} {verb}" for no in ("not", "never", "t", "longer") for verb in (
+    "released", "licensed", "distributed", "available", "covered", "published", "under", "subject")]
+#: Words of licence notices.  Paragraphs with any of them don't serve as examples of plain text.
+LEGAL = r"licen[cs]e|\bgnu\b|\bcc0|public domain|hereby granted|redistribut|copyright"
 UNKNOWN = "unknown"
 #: Each line that has others below it, with as many of their first words as the longest template has.  A line without words ends it.
 WRAPPED = (r"(?md)^(?=([^\n]*+(?:[^\p{L}\p{N}\n]*+\n?+[^\p{L}\p{N}\n]*+[\p{L}\p{N}]++){0,%d}+))"
@@ -41,7 +73,7 @@ def _grams(text: str | Column) -> Column:
 
 @dataclass
 class Model:
-    """Scores of each family (the unknown one first) by n-gram, and how likely a family must be to count."""
+    """Scores of each family (the unknown one first) by n-gram, and how likely it must be that a paragraph is of any."""
 
     families: list[str]
     weights: dict[str, list[float]]
@@ -53,9 +85,9 @@ def train(docs: DataFrame, others: int = 1000, copies: int = 40) -> Model:
     """Fit a sparse multinomial logistic regression of paragraphs.
 
     Each template is repeated ``copies`` times with a tenth of its words left out at random.
-    The unknown class learns from every paragraph without the words "licence" or "license"
+    The unknown class learns from every paragraph without the words in ``LEGAL``
     of at most ``others`` documents, chosen by the hash of their id; they also calibrate it: a
-    family counts only where it is likelier than in 999 of 1,000 of them.
+    paragraph states a licence only where it is less likely unknown than 999 of 1,000 of them.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame([(f, t) for f, ts in TEMPLATES.items() for t in ts], "family string, text string")
@@ -64,7 +96,7 @@ def train(docs: DataFrame, others: int = 1000, copies: int = 40) -> Model:
     texts = docs.select("doc_id", "text", F.lit(UNKNOWN).alias("family")).where("doc_id is not null and text is not null")
     chosen = chosen_by_hash(texts.drop("text"), "family", others).select("doc_id").distinct()
     plain = staged(texts.join(F.broadcast(chosen), "doc_id").select("family", F.explode(F.split("text", "\n")).alias("text"))
-                   .where(~F.lower("text").rlike("licen[cs]e") & F.col("text").rlike(r"[\p{L}\p{N}]")), "plain-paragraphs")
+                   .where(~F.lower("text").rlike(LEGAL) & F.col("text").rlike(r"[\p{L}\p{N}]")), "plain-paragraphs")
     families = [UNKNOWN, *TEMPLATES]
     rows = staged(varied.union(plain).select(_grams("text").alias("grams"), (F.array_position(F.lit(families), F.col("family")) - 1).cast("double").alias("label")), "labelled-paragraphs")
     counted = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=10).fit(rows)
@@ -72,7 +104,7 @@ def train(docs: DataFrame, others: int = 1000, copies: int = 40) -> Model:
     matrix = model.coefficientMatrix.toArray()
     weights = {g: [float(w) for w in matrix[:, k]] for k, g in enumerate(counted.vocabulary) if matrix[:, k].any()}
     fitted = Model(families, weights, [float(x) for x in model.interceptVector])
-    found = _classified(plain, fitted).select(F.explode("found").alias("f")).agg(F.percentile_approx("f.probability", 0.999, 10_000).alias("p")).first()
+    found = _classified(plain, fitted).select(F.explode("found").alias("f")).agg(F.percentile_approx("f.known", 0.999, 10_000).alias("p")).first()
     fitted.least = max(fitted.least, found["p"] or 0.0)
     return fitted
 
@@ -99,12 +131,13 @@ def _classified(docs: DataFrame, model: Model) -> DataFrame:
         return F.array(*[F.exp(F.aggregate(found, F.lit(b), lambda a, i: a + F.element_at(row, i))) for row, b in zip(rows, model.intercepts)])
 
     def verdict(s: Column) -> Column:
+        total = F.aggregate(s["odds"], F.lit(0.0), lambda a, x: a + x)
         top = F.array_max(F.slice(s["odds"], 2, len(model.families) - 1))
         return F.struct(s["line"].alias("line"), s["joined"].alias("joined"), s["grams"].alias("grams"), F.element_at(F.lit(model.families), F.array_position(s["odds"], top).cast("int")).alias("family"),
-                        (top / F.aggregate(s["odds"], F.lit(0.0), lambda a, x: a + x)).alias("probability"))
+                        (top / total).alias("probability"), (1 - F.element_at(s["odds"], 1) / total).alias("known"))
 
     if not names:
-        return docs.withColumn("found", F.expr("cast(array() as array<struct<line:int,joined:boolean,grams:array<string>,family:string,probability:double>>)"))
+        return docs.withColumn("found", F.expr("cast(array() as array<struct<line:int,joined:boolean,grams:array<string>,family:string,probability:double,known:double>>)"))
     return (docs.withColumn("lines", paragraphs(F.split("text", "\n"), False))
             .withColumn("paragraphs", F.concat("lines", F.coalesce(wrapped, F.slice("lines", 1, 0))))
             .withColumn("scored", F.transform("paragraphs", lambda p: F.struct(
@@ -118,7 +151,8 @@ def find_licenses(docs: DataFrame, model: Model, similarity: float = 0.6) -> Dat
     ``licenses`` lists, in the order of the lines that state them or in which
     a wrapped statement begins, structs of ``family``, ``probability`` and ``similarity``: the share of the
     n-grams of the family's closest template that the paragraph has, at least
-    ``similarity``.  Others are unknown and left out.  Wrapped statements of one
+    ``similarity``, among them one that no other family's templates have.  Others are unknown and left out, and
+    so are paragraphs that deny a licence ("not released under ...").  Wrapped statements of one
     family that follow each other without an empty line count once.  Null and empty texts state
     none.  Reads ``doc_id`` and ``text`` only.
     """
@@ -129,13 +163,15 @@ def find_licenses(docs: DataFrame, model: Model, similarity: float = 0.6) -> Dat
     def closest(s: Column) -> Column:
         near = F.lit(0.0)
         for family, templates in grams.items():
-            shares = [F.size(F.array_intersect(s["grams"], F.lit(g))) / float(len(g)) for g in templates]
-            near = F.when(s["family"] == family, F.greatest(*shares, F.lit(0.0))).otherwise(near)
+            others = {g for f, ts in grams.items() if f != family for t in ts for g in t}
+            shares = [F.when(F.arrays_overlap(s["grams"], F.lit([x for x in g if x not in others])), F.size(F.array_intersect(s["grams"], F.lit(g))) / float(len(g)))
+                      for g in templates if set(g) - others]
+            near = F.when(s["family"] == family, F.greatest(*shares, F.lit(0.0), F.lit(0.0))).otherwise(near)
         return F.struct(s["line"].alias("line"), s["joined"].alias("joined"), s["family"].alias("family"),
                         s["probability"].alias("probability"), near.alias("similarity"))
 
     found = _classified(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), model)
-    likely = F.filter("found", lambda s: s["probability"] >= model.least)
+    likely = F.filter("found", lambda s: (s["known"] >= model.least) & ~F.arrays_overlap(s["grams"], F.lit(DENIALS)))
     stated = found.select("doc_id", F.filter(F.transform(likely, closest), lambda s: s["similarity"] >= similarity).alias("stated"))
     # A line joined with those below it repeats what the line itself states, or what begins on the next one.
     once = F.expr("""filter(stated, s -> not s.joined or not exists(stated, t -> t.family = s.family
