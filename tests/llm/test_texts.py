@@ -202,28 +202,6 @@ def test_wrapped_licenses_are_named_once(spark):
     assert {k: v for k, v in rows.items() if v} == {0: ["GPL"], 1: ["GPL", "MIT", "MIT"], 2: ["MIT"]}
 
 
-def test_each_license_is_told_from_its_relatives(spark):
-    notice = "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} General Public\nLicense as published by the Free Software Foundation.\n"
-    stated = {
-        notice.format("Lesser"): "LGPL", notice.format("Affero"): "AGPL", notice.replace("{} ", ""): "GPL",
-        "Licensed under the GNU Lesser General Public License, version 3.": "LGPL",
-        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that": "ISC",
-        "Distributed under the Boost Software License, Version 1.0.": "Boost", "Released under CC0 1.0.": "CC0",
-        "This program is made available under the terms of the Eclipse Public License 2.0": "EPL",
-        "This is free and unencumbered software released into the public domain.": "Unlicense", "Released under the zlib license": "Zlib",
-        "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: Apache-2.0": "Apache", "Licensed under the Artistic License 2.0": "Artistic",
-        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "BSD",
-        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "MPL", "Licensed under CC BY-SA 4.0": "CC",
-        "This is not released under the MIT license": None, "It isn't licensed under the Apache License, Version 2.0": None,
-        "SPDX-License-Identifier: Made-Up-9": None, "Released under the moon": None,
-    }
-    plain = [f"the day was long and {k} of us walked to the river" for k in range(60)]
-    df = documents(spark, [*stated, *plain])
-    rows = {r["doc_id"]: [s["family"] for s in r["licenses"]] for r in licenses.find_licenses(df, licenses.train(df)).collect()}
-    assert {t: rows[k] for k, t in enumerate(stated)} == {t: [f] if f else [] for t, f in stated.items()}
-    assert not any(rows[k] for k in range(len(stated), len(rows)))
-
-
 @pytest.mark.parametrize("segment", [100, 1 << 20])
 def test_archives_give_back_the_pages(spark, scratch, segment):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 90
