@@ -110,17 +110,18 @@ def log_prices(spark: SparkSession, base_dir: str, as_of: AsOf = None,
 def export_ticks_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write valid ticks as CSV: one folder per commodity and one combined export.
 
+    Ticks are de-duplicated once, for the combined export; the folders are made from that.
     Returns the combined export read back with the same options and schema.
     """
     out_dir = out_dir or fresh_dir(spark, "tick_csv")
-    ticks = ticks_of(spark, base_dir, EXPORT_COLUMNS).select(*EXPORT_COLUMNS)
+    ticks_of(spark, base_dir, EXPORT_COLUMNS).select(*EXPORT_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/all")
+    ticks = read_tick_csv(spark, f"{out_dir}/all")
     # Rebalancing lets adaptive execution group small commodities into one task
     # and split a dominant one over several before the per-commodity write.
     (ticks.hint("rebalance", "commodity").write.mode("overwrite").options(**CSV_OPTIONS)
      .partitionBy("commodity").csv(
         f"{out_dir}/by_commodity"))
-    ticks.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/all")
-    return read_tick_csv(spark, f"{out_dir}/all")
+    return ticks
 
 
 def read_tick_csv(spark: SparkSession, path: str, with_commodity: bool = True) -> DataFrame:

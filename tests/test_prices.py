@@ -148,3 +148,21 @@ def test_iso_minute_text(spark):
     got = [r[0] for r in df.select(iso_minute_text("t")).collect()]
     assert got == ["2024-01-15 10:30", "junk", "2024", "2024-02-30T10:00", "2024-01-15 00:00",
                    "2024-01-15 23:59"]
+
+
+def test_export_reads_the_ticks_once(spark, scratch, monkeypatch):
+    ticks = raw_ticks(spark, [(1, "GOLD", 1.5, "2024-01-01 00:00", ""), (2, "OIL", 2.0, "2024-01-01 00:01", 'a "b",\nc'), (3, "OIL", 3.0, "2024-01-01 00:02", None)])
+    passed = spark.sparkContext.accumulator(0)
+
+    def seen(tick_id):
+        passed.add(1)
+        return tick_id
+
+    monkeypatch.setattr(P, "ticks_of", lambda *_: ticks.withColumn("tick_id", F.udf(seen, "long").asNondeterministic()("tick_id")))
+    combined = P.export_ticks_csv(spark, "", scratch + "/csv")
+    assert passed.value == 3
+    rows = {tuple(r) for r in combined.collect()}
+    assert {(r[0], r[1], r[4]) for r in rows} == {(1, "GOLD", ""), (2, "OIL", 'a "b",\nc'), (3, "OIL", None)}
+    for code in "GOLD", "OIL":
+        folder = P.read_tick_csv(spark, f"{scratch}/csv/by_commodity/commodity={code}", with_commodity=False)
+        assert {(r.tick_id, code, r.price, r.timestamp, r.source) for r in folder.collect()} == {r for r in rows if r[1] == code}
