@@ -12,7 +12,7 @@ from ledgerline.plans.alerts import AsOf, _as_of
 from ledgerline.schemas import QUOTE_TICKS, TICKS
 from ledgerline.session import fresh_dir
 from ledgerline.sources.logs import append_new_rows
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, stored
 from ledgerline.sources.ticks import (
     TICK_COLUMNS, append_rejects, append_ticks, archived_ticks, passing_ticks, read_tick_table,
     rejected_ticks, tick_issues, valid_ticks,
@@ -141,10 +141,10 @@ def read_price_archive(spark: SparkSession, path: str) -> DataFrame:
 def import_price_archive(spark: SparkSession, lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
     """Append an archive's usable lines to the tick table and the others to a quarantine of their own.
 
-    Importing an archive again adds nothing.  Returns every line with its
-    outcome.  The time of arrival of archived ticks is not known and stays null.
+    Importing an archive again adds nothing.  Lines are read and judged once, and kept
+    in the work folder for the three uses.  Returns every line with its outcome.  The time of arrival of archived ticks is not known and stays null.
     """
-    judged = archived_ticks(lines)
+    judged = stored(archived_ticks(lines), "judged_lines")
     usable = judged.where("reason is null").withColumn("received_at", F.lit(None).cast("timestamp"))
     append_ticks(spark, usable, table_dir)
     append_rejects(spark, judged.where("reason is not null"), quarantine_dir)

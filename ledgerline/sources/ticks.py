@@ -91,11 +91,11 @@ def archived_ticks(lines: DataFrame) -> DataFrame:
     ``time`` is ISO text.  ``timestamp`` is the instant it names, ``time_text``
     the date and minute as written.  Repeated lines count once.
     """
-    code, at = norm_code("commodity"), iso_instant("time")
-    reason = (F.when(code.isNull() | (code == ""), "missing_commodity").when(F.col("price").isNull(), "missing_price")
-              .when(at.isNull(), "bad_timestamp"))
-    return lines.select("tick_id", code.alias("commodity"), "price", at.alias("timestamp"), iso_minute_text("time").alias("time_text"),
-                        F.coalesce("source", F.lit("API")).alias("source"), reason.alias("reason")).distinct()
+    ticks = lines.select("tick_id", norm_code("commodity").alias("commodity"), "price", iso_instant("time").alias("timestamp"),
+                         iso_minute_text("time").alias("time_text"), F.coalesce("source", F.lit("API")).alias("source")).distinct()
+    code = F.col("commodity")
+    return ticks.withColumn("reason", F.when(code.isNull() | (code == ""), "missing_commodity").when(F.col("price").isNull(), "missing_price")
+                            .when(F.col("timestamp").isNull(), "bad_timestamp"))
 
 
 def append_ticks(spark: SparkSession, ticks: DataFrame, path: str) -> None:

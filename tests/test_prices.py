@@ -166,3 +166,11 @@ def test_export_reads_the_ticks_once(spark, scratch, monkeypatch):
     for code in "GOLD", "OIL":
         folder = P.read_tick_csv(spark, f"{scratch}/csv/by_commodity/commodity={code}", with_commodity=False)
         assert {(r.tick_id, code, r.price, r.timestamp, r.source) for r in folder.collect()} == {r for r in rows if r[1] == code}
+
+
+def test_archive_lines_are_judged_once(spark, scratch):
+    spark.createDataFrame([(1, "gold", 2.0, "2024-01-01T10:00:00", None), (2, "gold", 2.0, "01/02/2024", None)],
+                          "tick_id long, commodity string, price double, time string, source string").write.options(**P.CSV_OPTIONS).csv(f"{scratch}/lines")
+    judged = P.import_price_archive(spark, P.read_price_archive(spark, f"{scratch}/lines"), f"{scratch}/ticks", f"{scratch}/bad")
+    assert {(r.tick_id, r.reason) for r in judged.collect()} == {(1, None), (2, "bad_timestamp")}
+    assert not any(f"{scratch}/lines" in path for path in judged.inputFiles())
