@@ -154,6 +154,29 @@ def overall_kpis(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _in_buckets(ticks: DataFrame, bucket_seconds: int) -> DataFrame:
+    bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    return ticks.select("tick_id", "commodity", "timestamp", "price", bucket.alias("_bucket"))
+
+
+def _without_copies(staged: DataFrame) -> DataFrame:
+    """Ticks in buckets without re-delivered copies, which stand next to each other in time order.
+
+    The sort also serves a window over the buckets.  ``distinct`` would hold
+    hash tables of all of a task's ticks beside it.
+    """
+    columns = ["timestamp", "tick_id", "price"]
+    order = Window.partitionBy("commodity", "_bucket").orderBy(*columns)
+    before = staged.withColumns({f"_{c}": F.lag(c).over(order) for c in columns})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
+    return before.where(~(same[0] & same[1] & same[2])).select(*staged.columns)
+
+
+def distinct_ticks(ticks: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """``tick_id, commodity, price, timestamp`` of ticks that may hold re-delivered copies, each tick once."""
+    return _without_copies(_in_buckets(ticks, bucket_seconds)).select("tick_id", "commodity", "price", "timestamp")
+
+
 def tick_changes(ticks: DataFrame, bucket_seconds: int = 3600,
                  deduplicate: bool = False) -> DataFrame:
     """Each tick with the previous price of its commodity, the change and percent change.
@@ -168,12 +191,12 @@ def tick_changes(ticks: DataFrame, bucket_seconds: int = 3600,
     has the same commodity and bucket, so one shuffle by (commodity, bucket)
     serves the de-duplication, the window and the bucket table alike.
     """
-    bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    staged = ticks.select("tick_id", "commodity", "timestamp", "price", bucket.alias("_bucket"))
+    staged = _in_buckets(ticks, bucket_seconds)
     if deduplicate:
-        staged = staged.repartition("commodity", "_bucket").distinct()
+        staged = staged.repartition("commodity", "_bucket")
     in_bucket = Window.partitionBy("commodity", "_bucket").orderBy("timestamp", "tick_id")
-    within = staged.withColumn("_prev", F.lag("price").over(in_bucket))
+    within = (_without_copies(staged) if deduplicate else staged).withColumn("_prev", F.lag("price").over(in_bucket))
+    # A copy of a bucket's last tick has the same price.
     bucket_last = (staged.groupBy("commodity", "_bucket")
                    .agg(F.max_by("price", time_order_key("timestamp", "tick_id")).alias("_last")))
     carried = bucket_last.select(

@@ -267,3 +267,11 @@ def test_a_broken_refresh_leaves_the_last_version(spark, scratch):
         versions.publish(spark, scratch, fail, day(3))
     rows = lambda as_of=None: spark.read.parquet(versions.current(spark, scratch, as_of)).count()
     assert (rows(), rows(day(1)), rows(day(5))) == (2, 1, 2)
+
+
+def test_changes_count_copies_once_without_a_table_of_all_ticks(spark):
+    rows = [(1, "GOLD", 100.0, "2024-03-01 10:00", None), (2, "GOLD", 110.0, "2024-03-01 10:00", None),
+            (3, "GOLD", 99.0, "2024-03-01 12:00", None)]
+    changes = K.tick_changes(passing_ticks(raw_ticks(spark, rows + rows[:2] + rows[1:])), deduplicate=True)
+    assert "keys=[tick_id" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.tick_id, r.prev_price, r.change) for r in changes.collect()) == [(1, None, None), (2, 100.0, 10.0), (3, 110.0, -11.0)]
