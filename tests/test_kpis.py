@@ -275,3 +275,12 @@ def test_changes_count_copies_once_without_a_table_of_all_ticks(spark):
     changes = K.tick_changes(passing_ticks(raw_ticks(spark, rows + rows[:2] + rows[1:])), deduplicate=True)
     assert "keys=[tick_id" not in changes._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.tick_id, r.prev_price, r.change) for r in changes.collect()) == [(1, None, None), (2, 100.0, 10.0), (3, 110.0, -11.0)]
+
+
+def test_momentum_counts_copies_once_without_a_table_of_all_ticks(spark, scratch):
+    rows = [(k, "GOLD", price, f"2024-03-01 1{k}:00", None) for k, price in enumerate([100.0, 110.0, 110.0, 99.0])]
+    raw_ticks(spark, rows + rows[1:]).write.parquet(f"{scratch}/price_ticks.parquet")
+    momentum = P.momentum_kpis(spark, scratch)
+    assert "keys=[tick_id" not in momentum._jdf.queryExecution().executedPlan().toString()
+    row = momentum.first()
+    assert (row.avg_price_change, row.positive_moves, row.negative_moves, row.win_rate) == (pytest.approx(-1 / 3), 1, 1, 50.0)
