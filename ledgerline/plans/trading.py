@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import trading as T
-from ledgerline.operators.kpis import tick_changes
-from ledgerline.plans.kpis import VALID_TICKS_SQL, load_valid_ticks
+from ledgerline.operators.kpis import distinct_ticks, tick_changes
+from ledgerline.plans.kpis import VALID_TICKS_SQL, passing_ticks
 from ledgerline.sources.ticks import tick_issues
 
 
 def clean_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid ticks with a plausible price."""
-    return tick_issues(load_valid_ticks(spark, base_dir)).where("issue is null").drop("issue")
+    return tick_issues(distinct_ticks(passing_ticks(spark, base_dir))).where("issue is null").drop("issue")
 
 
 def technical_indicators(spark: SparkSession, base_dir: str) -> DataFrame:

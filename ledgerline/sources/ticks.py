@@ -75,7 +75,8 @@ def tick_issues(ticks: DataFrame, factor: float = 10.0) -> DataFrame:
     level = ticks.where("price > 0").groupBy("commodity").agg(F.percentile("price", F.lit(0.5)).alias("_level"))
     far = (F.col("price") > F.col("_level") * factor) | (F.col("price") < F.col("_level") / factor)
     issue = F.when(F.col("price") <= 0, "not_positive").when(far, "outlier")
-    return ticks.join(level, "commodity", "left").select(*ticks.columns, issue.alias("issue"))
+    # One row per commodity: broadcast, it leaves the ticks where they are instead of gathering each commodity's.
+    return ticks.join(F.broadcast(level), "commodity", "left").select(*ticks.columns, issue.alias("issue"))
 
 
 def rejected_ticks(raw: DataFrame) -> DataFrame:
